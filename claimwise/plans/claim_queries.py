@@ -257,3 +257,29 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = {**rating.counts, **claims.counts}
     order = ["policies_cleaned", "premium_rows", "risk_rows", "claims_cleaned", "claims_valid", "claim_customers"]
     return spark.createDataFrame([(k, int(counts[k])) for k in order], "stage string, row_count bigint")
+
+
+def approx_distinct_claimants_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per branch export, over all its rows."""
+    from claimwise.operators.sketches import approx_distinct
+    tagged = Inputs(spark, folder).tagged_claims
+    return approx_distinct(tagged, "source_table", "customer_id", "distinct_customers").withColumnRenamed(
+        "source_table", "table_name")
+
+
+def approx_claim_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of valid claim amounts, from a quantile sketch."""
+    from claimwise.operators.sketches import approx_quantiles
+    return approx_quantiles(Inputs(spark, folder).valid_claims, "claim_amount", [0.5, 0.9, 0.99])
+
+
+def approx_heavy_claimants(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding at least 1% of valid claims, with their share.
+
+    Claims are counted per customer before validation (map-side combined), so
+    a fleet customer never concentrates rows in one task.
+    """
+    from claimwise.operators.sketches import heavy_keys
+    inputs = Inputs(spark, folder)
+    counts = claim_ops.per_customer(inputs.clean_claims, inputs.policy_ids, n=F.count(F.lit(1)))
+    return heavy_keys(counts, "customer_id", 0.01)

@@ -167,3 +167,19 @@ def policy_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return per_column.select(
         "column_name", F.col("null_count").cast("bigint"), F.col("distinct_count").cast("bigint"),
         F.col("row_count").cast("bigint"), repeated.cast("bigint").alias("repeated_ids"))
+
+
+def approx_premium_quantiles_by_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Final premium quartiles within each risk level, from quantile sketches."""
+    from claimwise.operators.sketches import approx_quantiles
+    rated = Inputs(spark, folder).rated
+    return approx_quantiles(rated, "Final_Premium", [0.25, 0.5, 0.75], group="Risk_Level")
+
+
+def response_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-fitted cross-sell response scores for every cleaned policy; the model is saved."""
+    from claimwise.operators.propensity import cross_fitted_scores
+    out = run_folder(spark, "propensity")
+    scores = cross_fitted_scores(Inputs(spark, folder).clean_policies, f"{out}/model")
+    scores.write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
