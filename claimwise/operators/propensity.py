@@ -82,15 +82,28 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("id", vector_to_array("probability")[1].alias("response_score"))
 
 
-def cross_fitted_scores(policies: DataFrame, model_path: str | None = None, folds: int = FOLDS) -> DataFrame:
-    """id, response_score for every policy, each scored by a model blind to its label."""
+def fit_and_keep(train: DataFrame, path: str) -> PipelineModel:
+    """Fit, save to `path`, and return the saved model as loaded back.
+
+    A freshly fitted model keeps its training summary, which holds the session;
+    the loaded copy has none, so scoring tasks serialize only the weights.
+    """
+    fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def cross_fitted_scores(policies: DataFrame, model_dir: str, folds: int = FOLDS) -> DataFrame:
+    """id, response_score for every policy, each scored by a model blind to its label.
+
+    Fold models are kept under `model_dir/fold-<k>`; the model trained on all
+    labelled rows, for later scoring, under `model_dir/all`.
+    """
     feats = features(policies).withColumn("_fold", F.pmod(F.xxhash64("id"), F.lit(folds)))
     parts = []
     for k in range(folds):
-        model = fit(feats.filter(F.col("_fold") != k))
+        model = fit_and_keep(feats.filter(F.col("_fold") != k), f"{model_dir}/fold-{k}")
         parts.append(score(model, feats.filter(F.col("_fold") == k)))
-    if model_path:
-        fit(feats).write().overwrite().save(model_path)
+    fit(feats).write().overwrite().save(f"{model_dir}/all")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

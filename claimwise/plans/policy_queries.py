@@ -180,6 +180,6 @@ def response_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-fitted cross-sell response scores for every cleaned policy; the model is saved."""
     from claimwise.operators.propensity import cross_fitted_scores
     out = run_folder(spark, "propensity")
-    scores = cross_fitted_scores(Inputs(spark, folder).clean_policies, f"{out}/model")
+    scores = cross_fitted_scores(Inputs(spark, folder).clean_policies, f"{out}/models")
     scores.write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
