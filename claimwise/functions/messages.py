@@ -19,24 +19,31 @@ def encode_row(df: DataFrame, columns: list[str]) -> Column:
     return F.to_json(F.struct(*fields))
 
 
-def decode_fields(value: Column, columns: list[str], strict: bool) -> list[Column]:
-    """Columns holding each named key's text; a missing key or JSON null gives ''.
+def decode_messages(messages: DataFrame, columns: list[str], strict: bool, keep: tuple = ()) -> DataFrame:
+    """Columns `keep` plus each named key's text; a missing key or JSON null gives ''.
 
     A value that is not a JSON object fails the job. When `strict`, so does an
     object holding a key outside `columns`; otherwise extra keys are ignored.
+    `json_tuple` parses each value once for all keys, keeping strings with their
+    escapes decoded and other JSON values as their JSON text. Being a
+    generator, it also stops later filters on the fields from being pushed
+    beneath it and re-parsing the value per reference.
     """
-    keys = F.json_object_keys(value)
-    guard = F.when(keys.isNull(), F.raise_error(F.concat(F.lit("message is not a JSON object: "), value)))
+    keep = list(keep)
+    raw = [f"_raw_{i}" for i in range(len(columns))]
+    # Keys are listed below the generator too, so filters see them as a column.
+    with_keys = messages.select(*keep, "value", F.json_object_keys("value").alias("_keys"))
+    checked = with_keys.select(*keep, "value", "_keys", F.json_tuple("value", *columns).alias(*raw))
+    guard = F.when(F.col("_keys").isNull(),
+                   F.raise_error(F.concat(F.lit("message is not a JSON object: "), F.col("value"))))
     if strict:
-        allowed = F.array(*[F.lit(c) for c in columns])
-        unknown = F.array_except(keys, allowed)
+        unknown = F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in columns]))
         guard = guard.when(
             F.size(unknown) > 0,
             F.raise_error(F.concat(F.lit("message has unknown keys "), F.array_join(unknown, ","))),
         )
-    parsed = F.from_json(value, text_schema(columns))
-    # The guard is null when the value is acceptable; folding it into the first
-    # column keeps the check inside the same projection (no extra pass).
-    first = F.coalesce(guard, F.coalesce(parsed[columns[0]], F.lit("")))
-    rest = [F.coalesce(parsed[c], F.lit("")).alias(c) for c in columns[1:]]
-    return [first.alias(columns[0])] + rest
+    # The guard is null for an acceptable value; folding it into the first
+    # column keeps the check in the same projection as the fields.
+    first = F.coalesce(guard, F.coalesce(F.col(raw[0]), F.lit("")))
+    rest = [F.coalesce(F.col(r), F.lit("")).alias(c) for r, c in zip(raw[1:], columns[1:])]
+    return checked.select(*keep, first.alias(columns[0]), *rest)

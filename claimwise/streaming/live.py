@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.functions.dates import iso_date, utc_date
-from claimwise.functions.messages import decode_fields
+from claimwise.functions.messages import decode_messages
 from claimwise.functions.missing import any_missing
 from claimwise.functions.typing import empty_to_null, money, strict_cast, typed_policy_columns
 from claimwise.operators import claims as claim_ops
@@ -24,8 +24,7 @@ from claimwise.streaming.runner import StreamReport, run_available
 
 def _fields(messages: DataFrame, columns: list[str], strict: bool = False) -> DataFrame:
     """Messages with their decoded text fields next to topic, partition, offset, timestamp."""
-    return messages.select("topic", "partition", "offset", "timestamp",
-                           *decode_fields(F.col("value"), columns, strict))
+    return decode_messages(messages, columns, strict, keep=("topic", "partition", "offset", "timestamp"))
 
 
 def append_to(spark: SparkSession, rows: DataFrame, path: str, checkpoint: str) -> StreamReport:

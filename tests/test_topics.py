@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from claimwise.functions.messages import decode_fields
+from claimwise.functions.messages import decode_messages
 from claimwise.plans import topic_queries
 from claimwise.schemas import CLAIM_COLUMNS, POLICY_COLUMNS, POLICY_TYPES
 from claimwise.sources.tables import TableFolder
@@ -27,7 +27,7 @@ def test_published_policies_decode_to_the_export(spark):
     folder = small()
     published = topic_queries.publish_policies(spark, folder)
     assert published.filter(F.col("topic") != "insurance-policy").count() == 0
-    fields = published.select(*decode_fields(F.col("value"), POLICY_COLUMNS, strict=True))
+    fields = decode_messages(published, POLICY_COLUMNS, strict=True)
     text = [c for c in POLICY_COLUMNS if POLICY_TYPES[c].simpleString() == "string"]
     back = fields.select(*[F.col(c) if c in text else F.when(F.col(c) != "", F.col(c)).cast(POLICY_TYPES[c]).alias(c)
                            for c in POLICY_COLUMNS])
@@ -40,7 +40,7 @@ def test_published_policies_decode_to_the_export(spark):
 def test_published_claims_decode_to_the_union(spark):
     folder = small()
     published = topic_queries.publish_claims(spark, folder)
-    fields = published.select(*decode_fields(F.col("value"), CLAIM_COLUMNS, strict=True))
+    fields = decode_messages(published, CLAIM_COLUMNS, strict=True)
     types = {"customer_id": "bigint", "claim_amount": "double"}
     back = fields.select(*[F.when(F.col(c) != "", F.col(c)).cast(types[c]).alias(c) if c in types else F.col(c)
                            for c in CLAIM_COLUMNS])
