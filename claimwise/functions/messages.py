@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.schemas import text_schema
 
 
 def encode_row(df: DataFrame, columns: list[str]) -> Column:

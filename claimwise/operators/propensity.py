@@ -11,7 +11,7 @@ every labelled row is saved for later scoring.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 FOLDS = 3
 # L2 penalty; keeps the sparse one-hot weights from fitting noise on small exports.
 REG_PARAM = 0.3
+# Optimiser iterations; each is one distributed pass over the features.
+MAX_ITER = 25
 CATEGORIES = ["gender", "vehicle_age", "damage", "region", "channel", "age_band", "insured", "license",
               "insured_damage", "damage_vehicle_age", "insured_age_band"]
 NUMBERS = ["age", "log_premium", "vintage", "premium_floor"]
@@ -62,48 +64,56 @@ def _base_features(policies: DataFrame) -> DataFrame:
     )
 
 
-def pipeline() -> Pipeline:
+def encoder() -> Pipeline:
+    """Category indexing, one-hot encoding and assembly; fitted without labels."""
     idx = [f"{c}_idx" for c in CATEGORIES]
     vec = [f"{c}_vec" for c in CATEGORIES]
     return Pipeline(stages=[
         StringIndexer(inputCols=CATEGORIES, outputCols=idx, handleInvalid="keep"),
         OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
         VectorAssembler(inputCols=vec + NUMBERS, outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=REG_PARAM, standardization=True),
     ])
 
 
-def fit(train: DataFrame) -> PipelineModel:
-    return pipeline().fit(train.filter(F.col("label").isNotNull()))
+def classifier() -> LogisticRegression:
+    return LogisticRegression(maxIter=MAX_ITER, tol=1e-4, regParam=REG_PARAM, standardization=True)
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.select("id", vector_to_array("probability")[1].alias("response_score"))
-
-
-def fit_and_keep(train: DataFrame, path: str) -> PipelineModel:
-    """Fit, save to `path`, and return the saved model as loaded back.
+def fit_and_keep(train: DataFrame, path: str):
+    """Fit the classifier on labelled rows, save it to `path`, return the saved copy.
 
     A freshly fitted model keeps its training summary, which holds the session;
     the loaded copy has none, so scoring tasks serialize only the weights.
     """
-    fit(train).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    classifier().fit(train.filter(F.col("label").isNotNull())).write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
+
+
+def score(model, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).select("id", vector_to_array("probability")[1].alias("response_score"))
 
 
 def cross_fitted_scores(policies: DataFrame, model_dir: str, folds: int = FOLDS) -> DataFrame:
     """id, response_score for every policy, each scored by a model blind to its label.
 
-    Fold models are kept under `model_dir/fold-<k>`; the model trained on all
-    labelled rows, for later scoring, under `model_dir/all`.
+    The encoder is fitted once on all rows (it never reads a label). The
+    encoded rows are written once under `model_dir/features`, so the fits read
+    a durable table instead of recomputing the cleaning. Fold classifiers are
+    kept under `model_dir/fold-<k>`; the encoder with a classifier trained on
+    every labelled row, for later scoring, under `model_dir/all`.
     """
-    feats = features(policies).withColumn("_fold", F.pmod(F.xxhash64("id"), F.lit(folds)))
+    spark = policies.sparkSession
+    raw = features(policies)
+    enc = encoder().fit(raw)
+    (enc.transform(raw).select("id", "label", "features", F.pmod(F.xxhash64("id"), F.lit(folds)).alias("_fold"))
+     .write.mode("overwrite").parquet(f"{model_dir}/features"))
+    encoded = spark.read.parquet(f"{model_dir}/features")
     parts = []
     for k in range(folds):
-        model = fit_and_keep(feats.filter(F.col("_fold") != k), f"{model_dir}/fold-{k}")
-        parts.append(score(model, feats.filter(F.col("_fold") == k)))
-    fit(feats).write().overwrite().save(f"{model_dir}/all")
+        model = fit_and_keep(encoded.filter(F.col("_fold") != k), f"{model_dir}/fold-{k}")
+        parts.append(score(model, encoded.filter(F.col("_fold") == k)))
+    final = fit_and_keep(encoded, f"{model_dir}/classifier")
+    PipelineModel(stages=enc.stages + [final]).write().overwrite().save(f"{model_dir}/all")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

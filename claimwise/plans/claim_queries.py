@@ -283,3 +283,35 @@ def approx_heavy_claimants(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     counts = claim_ops.per_customer(inputs.clean_claims, inputs.policy_ids, n=F.count(F.lit(1)))
     return heavy_keys(counts, "customer_id", 0.01)
+
+
+def claims_by_region_and_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid claims per region and risk level of the claimant's cleaned policy.
+
+    Claims are first totalled per customer, so the join to policies is one row
+    per customer on both sides; customers without a cleaned policy drop out.
+    """
+    inputs = Inputs(spark, folder)
+    policies = inputs.clean_policies.select("id", "Region_Code").join(inputs.rated.select("id", "Risk_Level"), "id")
+    totals = inputs.claim_totals.withColumnRenamed("customer_id", "id")
+    joined = totals.join(policies, "id")
+    return joined.groupBy("Region_Code", "Risk_Level").agg(
+        F.sum("claim_count").alias("claim_count"),
+        F.sum("Total_Claim_Amount").cast(SUM_TYPE).alias("total_amount"),
+        F.count(F.lit(1)).alias("customer_count"))
+
+
+def loss_ratio_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Claimed amounts against final premiums per policy sales channel."""
+    inputs = Inputs(spark, folder)
+    channels = inputs.clean_policies.select("id", "Policy_Sales_Channel")
+    premiums = inputs.rated.select("id", "Final_Premium").join(channels, "id")
+    totals = inputs.claim_totals.select(F.col("customer_id").alias("id"), "Total_Claim_Amount")
+    joined = premiums.join(totals, "id", "left")
+    agg = joined.groupBy("Policy_Sales_Channel").agg(
+        F.count(F.lit(1)).alias("policy_count"),
+        F.sum("Final_Premium").cast(SUM_TYPE).alias("premium_total"),
+        F.sum(F.coalesce(F.col("Total_Claim_Amount"), F.lit(0).cast(MONEY))).cast(SUM_TYPE).alias("claims_total"))
+    ratio = F.when(F.col("premium_total") != 0,
+                   F.col("claims_total").cast("double") / F.col("premium_total").cast("double"))
+    return agg.withColumn("loss_ratio", ratio)

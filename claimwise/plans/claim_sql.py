@@ -163,7 +163,26 @@ UNION ALL SELECT 'claims_cleaned', (SELECT count(*) FROM claim_clean)
 UNION ALL SELECT 'claims_valid', (SELECT count(*) FROM claim_valid)
 UNION ALL SELECT 'claim_customers', (SELECT count(*) FROM claim_totals)"""
 
+CLAIMS_BY_REGION_AND_RISK_SQL = _BOTH + """
+SELECT p.Region_Code, r.Risk_Level, sum(t.claim_count) AS claim_count,
+       CAST(sum(t.Total_Claim_Amount) AS DECIMAL(22,2)) AS total_amount, count(*) AS customer_count
+FROM claim_totals t JOIN policy_clean p ON p.id = t.customer_id JOIN rated r ON r.id = t.customer_id
+GROUP BY 1, 2"""
+
+LOSS_RATIO_BY_CHANNEL_SQL = _BOTH + """
+, agg AS (
+  SELECT p.Policy_Sales_Channel, count(*) AS policy_count, CAST(sum(r.Final_Premium) AS DECIMAL(22,2)) AS premium_total,
+         CAST(sum(coalesce(t.Total_Claim_Amount, 0)) AS DECIMAL(22,2)) AS claims_total
+  FROM rated r JOIN policy_clean p USING (id) LEFT JOIN claim_totals t ON t.customer_id = r.id
+  GROUP BY 1
+)
+SELECT *, CASE WHEN premium_total <> 0 THEN CAST(claims_total AS DOUBLE) / CAST(premium_total AS DOUBLE) END
+       AS loss_ratio
+FROM agg"""
+
 SQL = {
+    "claims_by_region_and_risk": CLAIMS_BY_REGION_AND_RISK_SQL,
+    "loss_ratio_by_channel": LOSS_RATIO_BY_CHANNEL_SQL,
     "clean_claims": CLEAN_CLAIMS_SQL,
     "claims_drop_nulls": CLAIMS_DROP_NULLS_SQL,
     "valid_claims": VALID_CLAIMS_SQL,

@@ -12,7 +12,7 @@ from claimwise.operators.rating import adjustment_rate, final_premium, premium_s
 from claimwise.plans import jobs
 from claimwise.plans.inputs import Inputs
 from claimwise.schemas import (
-    BRANCH_TABLES, CLAIM_REQUIRED, POLICY_REQUIRED, PREMIUM_OUTPUT, PREMIUM_SCHEMA, RISK_SCHEMA,
+    CLAIM_REQUIRED, POLICY_REQUIRED, PREMIUM_OUTPUT, PREMIUM_SCHEMA, RISK_SCHEMA,
 )
 from claimwise.settings import run_folder
 from claimwise.sources.csv_files import read_parts

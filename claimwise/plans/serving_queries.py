@@ -7,7 +7,6 @@ inserts go to a fresh folder per run, so the given tables are never modified.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimwise.operators.serving import LoadReport, ServingTable, load_in_order
 from claimwise.plans import jobs

@@ -22,7 +22,7 @@ WRITE_OPTIONS = dict(DIALECT, ignoreLeadingWhiteSpace="false", ignoreTrailingWhi
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = False, multiline: bool = False) -> DataFrame:
+             infer: bool = False, multiline: bool = False, glob: str | None = None) -> DataFrame:
     """Read a CSV file or folder of part files.
 
     With `schema`, columns are bound by header name order as declared (no
@@ -32,6 +32,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """
     reader = spark.read.options(**DIALECT).option("multiLine", str(multiline).lower())
     reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
@@ -46,7 +48,8 @@ def read_parts(spark: SparkSession, folder: str, schema: T.StructType) -> DataFr
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path) or not fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/part-*.csv")):
         return spark.createDataFrame([], schema)
-    return read_csv(spark, folder, schema=schema).select(*schema.fieldNames())
+    df = read_csv(spark, folder, schema=schema, glob="part-*.csv")
+    return df.select(*schema.fieldNames())
 
 
 def write_csv(df: DataFrame, path: str) -> None:
