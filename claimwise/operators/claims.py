@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
-from claimwise.operators.quality import drop_incomplete, first_per_key, rank_within_key, require_columns
-from claimwise.operators.skew import DEFAULT_HOT_ROWS, split_hot_join
+from claimwise.operators.quality import drop_incomplete, first_per_key, rank_complete, require_columns
+from claimwise.operators.skew import DEFAULT_HOT_ROWS, mark_members, salted_join
 from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, CLAIM_REQUIRED, MONEY
 
 
@@ -50,12 +50,12 @@ def customer_ids(policy_ids: DataFrame) -> DataFrame:
 
 def valid_claims(clean: DataFrame, policy_ids: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Cleaned claims whose customer_id is a policy id (semi-join, skew-safe)."""
-    return split_hot_join(clean, customer_ids(policy_ids), "customer_id", "left_semi", hot_rows)
+    return salted_join(clean, customer_ids(policy_ids), "customer_id", "left_semi", hot_rows)
 
 
 def orphan_claims(clean: DataFrame, policy_ids: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Cleaned claims whose customer_id matches no policy (anti-join, skew-safe)."""
-    return split_hot_join(clean, customer_ids(policy_ids), "customer_id", "left_anti", hot_rows)
+    return salted_join(clean, customer_ids(policy_ids), "customer_id", "left_anti", hot_rows)
 
 
 def per_customer(clean: DataFrame, policy_ids: DataFrame, *group_by: str, **aggs) -> DataFrame:
@@ -81,14 +81,15 @@ def dropped_claims(tagged: DataFrame, policy_ids: DataFrame, hot_rows: int = DEF
     `tagged` is the stacked exports with a `source_table` column. Reasons:
     'incomplete', 'duplicate_claim_id' (a complete row other than the kept one
     for its id) and 'unknown_customer' (the kept row names no policy).
+    One pass: customer membership is flagged first (skew-safe), rows are
+    ranked once within their claim id, and a single projection names the reason.
     """
     flagged = tagged.withColumn("_incomplete", any_missing(tagged, CLAIM_REQUIRED))
-    incomplete = flagged.filter("_incomplete").drop("_incomplete").withColumn("reason", F.lit("incomplete"))
+    marked = mark_members(flagged, customer_ids(policy_ids), "customer_id", "_known", hot_rows)
     # The source table breaks ties between identical rows of different files.
-    ranked = rank_within_key(flagged.filter(~F.col("_incomplete")).drop("_incomplete"), "claim_id",
-                             CLAIM_ORDER + ["source_table"])
-    duplicates = ranked.filter(F.col("_rank") > 1).drop("_rank").withColumn("reason", F.lit("duplicate_claim_id"))
-    kept = ranked.filter(F.col("_rank") == 1).drop("_rank")
-    unknown = (split_hot_join(kept, customer_ids(policy_ids), "customer_id", "left_anti", hot_rows)
-               .withColumn("reason", F.lit("unknown_customer")))
-    return incomplete.unionByName(duplicates).unionByName(unknown)
+    ranked = rank_complete(marked, "claim_id", CLAIM_ORDER + ["source_table"])
+    reason = (F.when(F.col("_incomplete"), F.lit("incomplete"))
+              .when(F.col("_rank") > 1, F.lit("duplicate_claim_id"))
+              .when(~F.col("_known"), F.lit("unknown_customer")))
+    return (ranked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .drop("_incomplete", "_known", "_rank"))

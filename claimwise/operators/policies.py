@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
-from claimwise.operators.quality import drop_incomplete, first_per_key, rank_within_key, require_columns
+from claimwise.operators.quality import drop_incomplete, first_per_key, rank_complete, require_columns
 from claimwise.schemas import MONEY, POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIRED
 
 
@@ -34,11 +34,10 @@ def clean_policies(policies: DataFrame) -> DataFrame:
 def dropped_policies(policies: DataFrame) -> DataFrame:
     """Every row cleaning discards, with `reason` 'incomplete' or 'duplicate_id'."""
     flagged = policies.withColumn("_incomplete", any_missing(policies, POLICY_REQUIRED))
-    incomplete = flagged.filter("_incomplete").drop("_incomplete").withColumn("reason", F.lit("incomplete"))
-    complete = flagged.filter(~F.col("_incomplete")).drop("_incomplete")
-    ranked = rank_within_key(complete, "id", POLICY_ORDER)
-    duplicates = ranked.filter(F.col("_rank") > 1).drop("_rank").withColumn("reason", F.lit("duplicate_id"))
-    return incomplete.unionByName(duplicates)
+    ranked = rank_complete(flagged, "id", POLICY_ORDER)
+    reason = (F.when(F.col("_incomplete"), F.lit("incomplete"))
+              .when(F.col("_rank") > 1, F.lit("duplicate_id")))
+    return ranked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_incomplete", "_rank")
 
 
 def policy_ids(policies: DataFrame) -> DataFrame:

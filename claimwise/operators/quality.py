@@ -52,11 +52,16 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
             .select(*df.columns))
 
 
-def rank_within_key(df: DataFrame, key: str, order: list[str], name: str = "_rank") -> DataFrame:
-    """Add the 1-based position of each row among the rows of its key, by `order`.
+def rank_complete(df: DataFrame, key: str, order: list[str], incomplete: str = "_incomplete",
+                  name: str = "_rank") -> DataFrame:
+    """Add the 1-based position of each complete row among its key's complete rows.
 
     Rows that tie on every ordering column are exact copies as far as the
     order can tell, so which copy gets rank 1 does not change any value.
+    Rows flagged incomplete are not ranked among the others; each gets a
+    window partition of its own through a unique spread value, so many
+    incomplete rows sharing a key (or a null key) never fill one task.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn(name, F.row_number().over(w))
+    spread = F.when(F.col(incomplete), F.monotonically_increasing_id()).otherwise(F.lit(0))
+    w = Window.partitionBy(key, "_spread").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return df.withColumn("_spread", spread).withColumn(name, F.row_number().over(w)).drop("_spread")

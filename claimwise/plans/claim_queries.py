@@ -2,7 +2,7 @@
 
 Per-customer summaries aggregate *before* the policy-id semi-join, so a fleet
 customer holding a large share of claims is combined map-side rather than
-shuffled row by row; row-level outputs use the hot-key split join.
+shuffled row by row; row-level outputs use the salted join.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from claimwise.functions.dates import iso_date
 from claimwise.functions.missing import any_missing
 from claimwise.operators import claims as claim_ops
-from claimwise.operators.skew import mark_members, split_hot_join
+from claimwise.operators.skew import mark_members, salted_join
 from claimwise.plans import jobs
 from claimwise.plans.inputs import Inputs
 from claimwise.schemas import CLAIM_COLUMNS, CLAIM_REQUIRED, CLAIMS_OUTPUT, CLAIMS_SCHEMA, MONEY
@@ -201,7 +201,7 @@ def claims_with_risk(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     ratings = inputs.rated.select(F.col("id").alias("customer_id"), "Risk_Level", "Premium_Status")
     lookup = claim_ops.customer_ids(inputs.policy_ids).join(ratings, "customer_id", "left")
-    joined = split_hot_join(inputs.clean_claims, lookup, "customer_id", "inner")
+    joined = salted_join(inputs.clean_claims, lookup, "customer_id", "inner")
     return joined.select("claim_id", "customer_id", "claim_amount", "claim_status", "branch",
                          "Risk_Level", "Premium_Status")
 

@@ -16,7 +16,7 @@ from claimwise.functions.missing import any_missing
 from claimwise.functions.typing import empty_to_null, money, strict_cast, typed_policy_columns
 from claimwise.operators import claims as claim_ops
 from claimwise.operators.rating import adjustment_rate, final_premium, premium_status, risk_level, risk_score
-from claimwise.operators.skew import split_hot_join
+from claimwise.operators.skew import salted_join
 from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, MONEY, POLICY_COLUMNS, POLICY_REQUIRED
 from claimwise.streaming import changelog
 from claimwise.streaming.runner import StreamReport, run_available
@@ -153,7 +153,7 @@ def orphan_alerts(spark: SparkSession, messages: DataFrame, policy_ids: DataFram
     known = claim_ops.customer_ids(policy_ids)
 
     def flag(batch: DataFrame, batch_id: int) -> None:
-        orphans = split_hot_join(batch, known, "customer_id", "left_anti")
+        orphans = salted_join(batch, known, "customer_id", "left_anti")
         orphans.write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}")
 
     run_available(spark, lambda trigger: trigger(

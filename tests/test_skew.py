@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from claimwise.operators.skew import mark_members, split_hot_join
+from claimwise.operators.skew import mark_members, salted_join
 
 
 @pytest.fixture
@@ -22,8 +22,8 @@ def frames(spark):
 @pytest.mark.parametrize("hot_rows", [1, 10, 1_000_000])
 def test_split_equals_plain(frames, how, hot_rows):
     left, right = frames
-    got = Counter(tuple(r) for r in split_hot_join(left, right, "k", how, hot_rows).collect())
-    want = Counter(tuple(r) for r in left.join(right, "k", how).select(*split_hot_join(left, right, "k", how, hot_rows).columns).collect())
+    got = Counter(tuple(r) for r in salted_join(left, right, "k", how, hot_rows).collect())
+    want = Counter(tuple(r) for r in left.join(right, "k", how).select(*salted_join(left, right, "k", how, hot_rows).columns).collect())
     assert got == want
 
 
