@@ -36,11 +36,21 @@ def money(c: Column, name: str = "amount") -> Column:
 POLICY_LOAD_TYPES = dict(POLICY_TYPES, Annual_Premium=MONEY)
 
 
-def typed_policy_columns(text_columns: list[str]) -> list[Column]:
-    """Policy text columns converted to their load types (empty text is null)."""
+def typed_claim_columns() -> list[Column]:
+    """Claim text columns converted to their types (empty text is null)."""
+    return [
+        empty_to_null(F.col("claim_id")).alias("claim_id"),
+        strict_cast(empty_to_null(F.col("customer_id")), T.LongType(), "customer_id").alias("customer_id"),
+        money(empty_to_null(F.col("claim_amount")), "claim_amount").alias("claim_amount"),
+        *[empty_to_null(F.col(c)).alias(c) for c in ("claim_date", "claim_status", "branch")],
+    ]
+
+
+def typed_policy_columns(text_columns: list[str], types: dict = POLICY_LOAD_TYPES) -> list[Column]:
+    """Policy text columns converted to `types` (load types by default; empty text is null)."""
     out = []
     for name in text_columns:
-        dtype = POLICY_LOAD_TYPES[name]
+        dtype = types[name]
         c = empty_to_null(F.col(name))
         if not isinstance(dtype, T.StringType):
             c = strict_cast(c, dtype, name)

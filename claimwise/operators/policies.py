@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
 from claimwise.operators.quality import drop_incomplete, first_per_key, rank_complete, require_columns
-from claimwise.schemas import MONEY, POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIRED
+from claimwise.schemas import MONEY, POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIRED, POLICY_TYPES
 
 
 def conform_policies(raw: DataFrame, table: str = "policy export") -> DataFrame:
-    """Check the required names, then select the twelve export columns by name."""
+    """Check the required names, then select the twelve export columns by name.
+
+    An optional column the export lacks is added as nulls of its type.
+    """
     require_columns(raw, POLICY_REQUIRED, table)
-    return raw.select(*POLICY_COLUMNS)
+    return raw.select(*[F.col(c) if c in raw.columns else F.lit(None).cast(POLICY_TYPES[c]).alias(c)
+                        for c in POLICY_COLUMNS])
 
 
 def complete_policies(policies: DataFrame) -> DataFrame:

@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from claimwise.operators import claims as claim_ops
 from claimwise.operators import policies as policy_ops
 from claimwise.operators.rating import price_premiums, rate_policies, score_risk
-from claimwise.schemas import BRANCH_TABLES, CLAIMS_OUTPUT, PREMIUM_OUTPUT, RISK_OUTPUT
-from claimwise.sources.csv_files import write_csv
+from claimwise.functions.typing import typed_claim_columns, typed_policy_columns
+from claimwise.operators.quality import require_columns
+from claimwise.schemas import (
+    BRANCH_TABLES, CLAIM_REQUIRED, CLAIMS_OUTPUT, POLICY_COLUMNS, POLICY_REQUIRED, POLICY_TYPES, PREMIUM_OUTPUT,
+    RISK_OUTPUT,
+)
+from claimwise.sources.csv_files import read_csv, write_csv
 
 
 @dataclass
@@ -36,13 +41,24 @@ def _require(**locations) -> None:
         raise ValueError(f"location unset: {', '.join(unset)}")
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """An input export: Parquet, or CSV with a header (all text, no inference)."""
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", kind: str = "policy") -> DataFrame:
+    """An input export: Parquet as stored, or CSV with a header.
+
+    CSV fields are read as text by header name (no inference pass) and then
+    converted to the export's types; text that does not convert fails the job.
+    `kind` is 'policy' or 'claim'.
+    """
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        from claimwise.sources.csv_files import read_csv
-        return read_csv(spark, path)
+        text = read_csv(spark, path)
+        if kind == "claim":
+            require_columns(text, CLAIM_REQUIRED, path)
+            return text.select(*typed_claim_columns())
+        present = [c for c in POLICY_COLUMNS if c in text.columns]
+        require_columns(text, POLICY_REQUIRED, path)
+        # Export types: the premium stays DOUBLE, so 'NaN' counts as missing.
+        return text.select(*typed_policy_columns(present, POLICY_TYPES))
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
@@ -97,7 +113,7 @@ def claims_job(spark: SparkSession, policy_path: str, branch_paths: dict[str, st
     missing = [name for name in BRANCH_TABLES if not branch_paths.get(name)]
     if missing:
         raise ValueError(f"branch location unset: {', '.join(missing)}")
-    frames = {name: read_table(spark, branch_paths[name], fmt) for name in BRANCH_TABLES}
+    frames = {name: read_table(spark, branch_paths[name], fmt, "claim") for name in BRANCH_TABLES}
     stacked = claim_ops.stack_branches(frames)
     cleaned, c_obs = _counted(claim_ops.clean_claims(stacked), "claims_cleaned")
     ids = policy_ops.policy_ids(read_table(spark, policy_path, fmt))

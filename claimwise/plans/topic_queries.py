@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions.messages import encode_row
-from claimwise.functions.typing import empty_to_null, money, strict_cast, typed_policy_columns
+from claimwise.functions.typing import typed_claim_columns, typed_policy_columns
 from claimwise.operators import claims as claim_ops
 from claimwise.operators import policies as policy_ops
 from claimwise.operators.claims import stack_branches
@@ -116,11 +116,7 @@ def typed_policies(landed: DataFrame) -> DataFrame:
 
 def typed_claims(landed: DataFrame) -> DataFrame:
     """Landed claim text as typed rows (BIGINT customer, DECIMAL(12,2) amount)."""
-    return landed.select(
-        empty_to_null(F.col("claim_id")).alias("claim_id"),
-        strict_cast(empty_to_null(F.col("customer_id")), "bigint", "customer_id").alias("customer_id"),
-        money(empty_to_null(F.col("claim_amount")), "claim_amount").alias("claim_amount"),
-        *[empty_to_null(F.col(c)).alias(c) for c in ("claim_date", "claim_status", "branch")])
+    return landed.select(*typed_claim_columns())
 
 
 def cast_for_load(spark: SparkSession, folder: str) -> DataFrame:
