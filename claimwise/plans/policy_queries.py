@@ -128,7 +128,7 @@ def premium_by_vehicle_age(spark: SparkSession, folder: str) -> DataFrame:
     priced = clean.select("Vehicle_Age", final_premium(F.col("Annual_Premium"), adjustment_rate()).alias("Final_Premium"))
     return (priced.groupBy("Vehicle_Age")
             .agg(F.count(F.lit(1)).alias("policy_count"),
-                 F.avg(F.col("Final_Premium").cast("double")).alias("avg_final_premium"),
+                 F.avg("Final_Premium").cast("double").alias("avg_final_premium"),
                  F.max("Final_Premium").alias("max_final_premium"),
                  F.count(F.when(premium_status(F.col("Final_Premium")) == "High", 1)).alias("high_count")))
 

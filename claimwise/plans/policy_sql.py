@@ -91,7 +91,7 @@ SELECT p.Region_Code, r.Risk_Level, count(*) AS policy_count, avg(CAST(r.Risk_Sc
 FROM policy_clean p JOIN rated r USING (id) GROUP BY 1, 2"""
 
 PREMIUM_BY_VEHICLE_AGE_SQL = "WITH " + RATED + """
-SELECT p.Vehicle_Age, count(*) AS policy_count, avg(CAST(r.Final_Premium AS DOUBLE)) AS avg_final_premium,
+SELECT p.Vehicle_Age, count(*) AS policy_count, CAST(avg(r.Final_Premium) AS DOUBLE) AS avg_final_premium,
        max(r.Final_Premium) AS max_final_premium, count(*) FILTER (WHERE r.Premium_Status = 'High') AS high_count
 FROM policy_clean p JOIN rated r USING (id) GROUP BY 1"""
 
