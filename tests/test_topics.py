@@ -80,3 +80,16 @@ def test_watermarked_windows_never_exceed_unbounded_windows(spark):
     assert closed
     for r in closed:
         assert r.message_count <= full[r.window_start]
+
+
+def test_stream_totals_across_many_batches(spark, scratch):
+    from claimwise.schemas import CLAIMS_TOPIC
+    from claimwise.sources.topics import FolderTopic
+    from claimwise.plans.inputs import Inputs
+    from claimwise.streaming import live
+    folder = small()
+    topic = FolderTopic(f"{scratch}/log", CLAIMS_TOPIC, segment_messages=50)
+    topic.mirror(topic_queries.claims_topic(folder).read(spark))
+    totals = live.stream_claim_totals(spark, topic.read_stream(spark, 50), Inputs(spark, folder).policy_ids,
+                                      f"{scratch}/work")
+    assert _multiset(totals) == _multiset(topic_queries.claims_from_topic(spark, folder))
