@@ -85,7 +85,7 @@ def fit_and_keep(train: DataFrame, path: str):
     A freshly fitted model keeps its training summary, which holds the session;
     the loaded copy has none, so scoring tasks serialize only the weights.
     """
-    classifier().fit(train.filter(F.col("label").isNotNull())).write().overwrite().save(path)
+    classifier().fit(train.filter(F.col("label").isNotNull())).write().save(path)
     return LogisticRegressionModel.load(path)
 
 
@@ -96,6 +96,8 @@ def score(model, rows: DataFrame) -> DataFrame:
 def cross_fitted_scores(policies: DataFrame, model_dir: str, folds: int = FOLDS) -> DataFrame:
     """id, response_score for every policy, each scored by a model blind to its label.
 
+    `model_dir` must be a new location; nothing in it is replaced.
+
     The encoder is fitted once on all rows (it never reads a label). The
     encoded rows are written once under `model_dir/features`, so the fits read
     a durable table instead of recomputing the cleaning. Fold classifiers are
@@ -106,14 +108,14 @@ def cross_fitted_scores(policies: DataFrame, model_dir: str, folds: int = FOLDS)
     raw = features(policies)
     enc = encoder().fit(raw)
     (enc.transform(raw).select("id", "label", "features", F.pmod(F.xxhash64("id"), F.lit(folds)).alias("_fold"))
-     .write.mode("overwrite").parquet(f"{model_dir}/features"))
+     .write.parquet(f"{model_dir}/features"))
     encoded = spark.read.parquet(f"{model_dir}/features")
     parts = []
     for k in range(folds):
         model = fit_and_keep(encoded.filter(F.col("_fold") != k), f"{model_dir}/fold-{k}")
         parts.append(score(model, encoded.filter(F.col("_fold") == k)))
     final = fit_and_keep(encoded, f"{model_dir}/classifier")
-    PipelineModel(stages=enc.stages + [final]).write().overwrite().save(f"{model_dir}/all")
+    PipelineModel(stages=enc.stages + [final]).write().save(f"{model_dir}/all")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

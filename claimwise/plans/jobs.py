@@ -88,16 +88,17 @@ def rating_job(spark: SparkSession, policy_path: str, premium_path: str, risk_pa
                staging_path: str, fmt: str = "parquet") -> JobReport:
     """Price and score from one cleaning; write both results.
 
-    The rated rows are written once to `staging_path` (Parquet, durable, so a
-    lost executor does not recompute the cleaning), and both CSV results are
-    projections of that table, so they hold the same ids.
+    The rated rows are written once to `staging_path`, a new location
+    (Parquet, durable, so a lost executor does not recompute the cleaning),
+    and both CSV results are projections of that table, so they hold the
+    same ids.
     """
     _require(policy_path=policy_path, premium_path=premium_path, risk_path=risk_path,
              staging_path=staging_path)
     policies = policy_ops.conform_policies(read_table(spark, policy_path, fmt), "policy export")
     cleaned, c_obs = _counted(policy_ops.clean_policies(policies), "policies_cleaned")
     rated, r_obs = _counted(rate_policies(cleaned), "rated_rows")
-    rated.write.mode("overwrite").parquet(staging_path)
+    rated.write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     write_csv(staged.select(*PREMIUM_OUTPUT), premium_path)
     write_csv(staged.select(*RISK_OUTPUT), risk_path)
