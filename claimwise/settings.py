@@ -29,3 +29,24 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_folder(spark)}/claimwise/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Runtime SQL settings suited to large exports: adaptive execution re-plans
+# joins from measured sizes, merges small shuffle partitions, and splits
+# skewed join partitions; scans split files into 256 MB tasks.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Opt-in: set SCALE_SETTINGS (and the shuffle partition count) on a session."""
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
