@@ -6,6 +6,8 @@ inserts go to a fresh folder per run, so the given tables are never modified.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.operators.serving import LoadReport, ServingTable, load_in_order
@@ -87,7 +89,8 @@ def load_results(spark: SparkSession, tables: TableFolder, results: dict[str, st
 def compute_results(spark: SparkSession, tables: TableFolder, work: str) -> dict[str, jobs.JobReport]:
     """Premium and risk from one cleaning, and the claim totals, into `work`."""
     policy = tables.path("policy_rows")
-    rating = jobs.rating_job(spark, policy, f"{work}/premium", f"{work}/risk", f"{work}/rated")
+    staging = f"{work}/rated-{uuid.uuid4().hex[:12]}"
+    rating = jobs.rating_job(spark, policy, f"{work}/premium", f"{work}/risk", staging)
     claims = jobs.claims_job(spark, policy, tables.branch_paths(), f"{work}/claims")
     return {"rating": rating, "claims": claims}
 
