@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.streaming.runner import StreamReport, run_available
+from claimwise.streaming.runner import StreamReport, run_available, state_partitions
 
 
 def write_batch(folder: str):
@@ -26,7 +26,7 @@ def run_aggregate(spark: SparkSession, grouped, aggs: list[Column], folder: str,
     result = grouped.agg(*aggs)
     return run_available(spark, lambda trigger: trigger(
         result.writeStream.outputMode("update").foreachBatch(write_batch(folder))
-        .option("checkpointLocation", checkpoint)).start())
+        .option("checkpointLocation", checkpoint)).start(), state_partitions(spark))
 
 
 def latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from claimwise.operators.rating import adjustment_rate, final_premium, premium_s
 from claimwise.operators.skew import salted_join
 from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, MONEY, POLICY_COLUMNS, POLICY_REQUIRED
 from claimwise.streaming import changelog
-from claimwise.streaming.runner import StreamReport, run_available
+from claimwise.streaming.runner import StreamReport, run_available, state_partitions
 
 
 def _fields(messages: DataFrame, columns: list[str], strict: bool = False) -> DataFrame:
@@ -27,11 +27,12 @@ def _fields(messages: DataFrame, columns: list[str], strict: bool = False) -> Da
     return decode_messages(messages, columns, strict, keep=("topic", "partition", "offset", "timestamp"))
 
 
-def append_to(spark: SparkSession, rows: DataFrame, path: str, checkpoint: str) -> StreamReport:
-    """Append a stateless stream to a Parquet folder with exactly-once commits."""
+def append_to(spark: SparkSession, rows: DataFrame, path: str, checkpoint: str,
+              partitions: int | None = None) -> StreamReport:
+    """Append a stream to a Parquet folder with exactly-once commits."""
     return run_available(spark, lambda trigger: trigger(
         rows.writeStream.format("parquet").option("path", path)
-        .option("checkpointLocation", checkpoint)).start())
+        .option("checkpointLocation", checkpoint)).start(), partitions)
 
 
 def late_arrivals(messages: DataFrame, max_days: int = 30) -> DataFrame:
@@ -97,7 +98,7 @@ def stream_claim_totals(spark: SparkSession, messages: DataFrame, policy_ids: Da
 
     run_available(spark, lambda trigger: trigger(
         result.writeStream.outputMode("update").foreachBatch(publish)
-        .option("checkpointLocation", f"{work}/progress")).start())
+        .option("checkpointLocation", f"{work}/progress")).start(), state_partitions(spark))
     return spark.read.parquet(f"{work}/totals")
 
 
@@ -141,7 +142,7 @@ def watermarked_windows(spark: SparkSession, messages: DataFrame, work: str, lat
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "message_count",
                     F.coalesce(F.col("amount_total"), F.lit(0)).cast("decimal(22,2)").alias("amount_total")))
-    append_to(spark, rows, f"{work}/windows", f"{work}/progress")
+    append_to(spark, rows, f"{work}/windows", f"{work}/progress", state_partitions(spark))
     return spark.read.parquet(f"{work}/windows")
 
 

@@ -69,14 +69,44 @@ def _counter(spark: SparkSession) -> _ProgressCounter:
     return _COUNTERS[key]
 
 
-def run_available(spark: SparkSession, start) -> StreamReport:
+def state_partitions(spark: SparkSession) -> int:
+    """Default partition count of a stream's state: one per core of the cluster.
+
+    A stateful query keeps the partition count it first started with (it is
+    stored in the checkpoint), so it is chosen from the cluster, not from a
+    batch-oriented session default.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def _start(spark: SparkSession, start, partitions: int | None) -> StreamingQuery:
+    """Start a query; with `partitions`, its shuffles and state use that many.
+
+    The streaming engine copies the session settings when the query starts, so
+    the count is set only around the start and the session keeps its own.
+    """
+    def trigger(writer):
+        return writer.trigger(availableNow=True)
+
+    if not partitions:
+        return start(trigger)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return start(trigger)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def run_available(spark: SparkSession, start, partitions: int | None = None) -> StreamReport:
     """Start a query with `start(writer_trigger)` and wait until it has drained.
 
     `start` receives a function that applies the AvailableNow trigger to a
-    DataStreamWriter and must return the started StreamingQuery.
+    DataStreamWriter and must return the started StreamingQuery. Stateful
+    queries pass `partitions` (see `state_partitions`).
     """
     counter = _counter(spark)
-    query: StreamingQuery = start(lambda writer: writer.trigger(availableNow=True))
+    query: StreamingQuery = _start(spark, start, partitions)
     counter.watch(str(query.runId))
     query.awaitTermination()
     # Progress events are delivered asynchronously; the last batch's event may
