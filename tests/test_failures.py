@@ -52,12 +52,13 @@ def _topic_with(spark, folder, values):
     return topic
 
 
+# A made-up claim message used to build test topics.
 GOOD = '{"claim_id": "C1", "customer_id": "1", "claim_amount": "1.5", "claim_date": "2024-01-01", ' \
        '"claim_status": "Approved", "branch": "Chennai"}'
 
 
 def test_strict_drain_refuses_unknown_keys_and_does_not_advance(spark, scratch):
-    extra = GOOD[:-1] + ', "agent": "x"}'
+    extra = GOOD[:-1] + ', "agent": "x"}'  # made up: one key too many
     topic = _topic_with(spark, scratch, [GOOD, extra])
     with pytest.raises(Exception, match="unknown keys"):
         drains.drain_claims(spark, topic, f"{scratch}/raw", f"{scratch}/ck")
@@ -73,7 +74,7 @@ def test_drain_refuses_non_object_values(spark, scratch):
 
 
 def test_missing_key_lands_empty_and_second_drain_adds_nothing(spark, scratch):
-    partial = '{"claim_id": "C2", "customer_id": 7, "branch": null}'
+    partial = '{"claim_id": "C2", "customer_id": 7, "branch": null}'  # made up: missing and non-string values
     topic = _topic_with(spark, scratch, [GOOD, partial])
     first = drains.drain_claims(spark, topic, f"{scratch}/raw", f"{scratch}/ck")
     assert first.messages == 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimwise.functions.messages import decode_messages
@@ -93,3 +94,15 @@ def test_stream_totals_across_many_batches(spark, scratch):
     totals = live.stream_claim_totals(spark, topic.read_stream(spark, 50), Inputs(spark, folder).policy_ids,
                                       f"{scratch}/work")
     assert _multiset(totals) == _multiset(topic_queries.claims_from_topic(spark, folder))
+
+
+@pytest.mark.parametrize("bucket", [1, 7, 1 << 20])
+def test_partition_summary_with_small_offset_buckets(spark, bucket):
+    from claimwise.plans.reference import reference_sql
+    from tests.compare import diff, duck
+    folder = small()
+    messages = topic_queries.policy_topic(folder).read(spark).unionByName(
+        topic_queries.claims_topic(folder).read(spark))
+    got = topic_queries.partition_summary(messages, bucket).collect()
+    want = duck(folder).execute(reference_sql()["topic_partition_summary"]).fetchall()
+    assert not diff(got, want)
