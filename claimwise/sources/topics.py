@@ -66,16 +66,18 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append messages (a `value` column) as new segments.
 
-        Each writing task becomes one topic partition; offsets rise within it
-        and start above those of earlier publishes (seconds since 2020 in the
-        high bits), and the timestamp is the publish time.
+        Each writing task becomes one topic partition. Offsets rise within it
+        and start above those of earlier publishes: the publish time in
+        milliseconds since 2024 fills the high bits and the row's position in
+        its task the low 23 bits, so a task may publish up to 8,388,608
+        messages at once. The timestamp is the publish time.
         """
-        epoch = int(time.time()) - 1_577_836_800
+        millis = int(time.time() * 1000) - 1_704_067_200_000
         row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
         out = messages.select(
             F.lit(self.name).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            (F.lit(epoch).cast("long") * F.lit(1 << 30) + row_in_task).alias("offset"),
+            (F.shiftleft(F.lit(millis).cast("long"), 23) + row_in_task).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.col("value"))
         out.write.mode("append").option("maxRecordsPerFile", self.segment_messages).parquet(self.folder)

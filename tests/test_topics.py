@@ -106,3 +106,15 @@ def test_partition_summary_with_small_offset_buckets(spark, bucket):
     got = topic_queries.partition_summary(messages, bucket).collect()
     want = duck(folder).execute(reference_sql()["topic_partition_summary"]).fetchall()
     assert not diff(got, want)
+
+
+def test_back_to_back_publishes_keep_positions_unique(spark, scratch):
+    from claimwise.schemas import CLAIMS_TOPIC
+    from claimwise.sources.topics import FolderTopic
+    topic = FolderTopic(f"{scratch}/log", CLAIMS_TOPIC)
+    values = spark.createDataFrame([(f"m{i}",) for i in range(20)], "value string").repartition(3)
+    topic.publish(values)
+    topic.publish(values)
+    log = topic.read(spark)
+    assert log.count() == 40
+    assert log.select("partition", "offset").distinct().count() == 40
