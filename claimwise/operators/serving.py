@@ -51,6 +51,20 @@ class ServingTable:
             out = out.unionByName(p)
         return out
 
+    def snapshot(self, spark: SparkSession, path: str, inserts: str, files: int | None = None) -> "ServingTable":
+        """Write the current content to the new location `path` and return a table
+        reading it, with `inserts` (also new) for later loads.
+
+        Repeated loads leave many small insert files; a snapshot rewrites them
+        as `files` files (by default as many as Spark plans) without deleting
+        the old locations, which callers may retire once readers have moved.
+        """
+        content = self.read(spark)
+        if files:
+            content = content.repartition(files)
+        content.write.parquet(path)
+        return ServingTable(self.name, self.key, self.schema, inserts, path)
+
     def load(self, spark: SparkSession, offered: DataFrame) -> LoadReport:
         """Insert the offered rows whose key is absent; returns offered and inserted counts."""
         typed = conform_types(offered, self.schema)

@@ -28,3 +28,17 @@ def test_stored_rows_are_never_updated(spark):
     after = {r.id: tuple(r) for r in serving_queries.load_premium(spark, folder).collect()}
     assert all(after[i] == row for i, row in stored.items())
     assert len(after) > len(stored)
+
+
+def test_snapshot_keeps_content_and_later_loads(spark, scratch):
+    from claimwise.operators.serving import ServingTable
+    from claimwise.schemas import RISK_SCHEMA
+    table = ServingTable("risk", "id", RISK_SCHEMA, f"{scratch}/inserts")
+    for i in range(3):
+        table.load(spark, spark.createDataFrame([(str(i), "10", "Low")], "id string, Risk_Score string, Risk_Level string"))
+    snap = table.snapshot(spark, f"{scratch}/snap", f"{scratch}/inserts2", files=1)
+    assert sorted(tuple(r) for r in snap.read(spark).collect()) == sorted(tuple(r) for r in table.read(spark).collect())
+    report = snap.load(spark, spark.createDataFrame([("1", "99", "High"), ("7", "20", "Low")],
+                                                    "id string, Risk_Score string, Risk_Level string"))
+    assert (report.offered, report.inserted) == (2, 1)
+    assert snap.read(spark).count() == 4
