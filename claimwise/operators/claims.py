@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
-from claimwise.operators.quality import drop_incomplete, first_per_key, rank_complete, require_columns
-from claimwise.operators.skew import DEFAULT_HOT_ROWS, mark_members, salted_join
+from claimwise.operators.quality import (
+    discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
+)
+from claimwise.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, CLAIM_REQUIRED, MONEY
 
 
@@ -80,16 +82,19 @@ def dropped_claims(tagged: DataFrame, policy_ids: DataFrame, hot_rows: int = DEF
 
     `tagged` is the stacked exports with a `source_table` column. Reasons:
     'incomplete', 'duplicate_claim_id' (a complete row other than the kept one
-    for its id) and 'unknown_customer' (the kept row names no policy).
-    One pass: customer membership is flagged first (skew-safe), rows are
-    ranked once within their claim id, and a single projection names the reason.
+    for its id, further identical copies of the kept row included) and
+    'unknown_customer' (the kept row names no policy). Built from aggregates
+    and skew-safe joins only, so no claim id, however often repeated, is
+    ranked inside a single task.
     """
     flagged = tagged.withColumn("_incomplete", any_missing(tagged, CLAIM_REQUIRED))
-    marked = mark_members(flagged, customer_ids(policy_ids), "customer_id", "_known", hot_rows)
+    incomplete = flagged.filter(F.col("_incomplete")).drop("_incomplete").withColumn("reason", F.lit("incomplete"))
+    complete = flagged.filter(~F.col("_incomplete")).drop("_incomplete")
     # The source table breaks ties between identical rows of different files.
-    ranked = rank_complete(marked, "claim_id", CLAIM_ORDER + ["source_table"])
-    reason = (F.when(F.col("_incomplete"), F.lit("incomplete"))
-              .when(F.col("_rank") > 1, F.lit("duplicate_claim_id"))
-              .when(~F.col("_known"), F.lit("unknown_customer")))
-    return (ranked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .drop("_incomplete", "_known", "_rank"))
+    order = CLAIM_ORDER + ["source_table"]
+    duplicates = repeat_rows(discarded_copies(complete, "claim_id", order), "_n").drop("_n") \
+        .withColumn("reason", F.lit("duplicate_claim_id"))
+    kept = first_per_key(complete, "claim_id", order)
+    unknown = (salted_join(kept, customer_ids(policy_ids), "customer_id", "left_anti", hot_rows)
+               .withColumn("reason", F.lit("unknown_customer")))
+    return incomplete.unionByName(duplicates).unionByName(unknown)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
-from claimwise.operators.quality import drop_incomplete, first_per_key, rank_complete, require_columns
+from claimwise.operators.quality import (
+    discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
+)
 from claimwise.schemas import MONEY, POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIRED, POLICY_TYPES
 
 
@@ -38,10 +40,10 @@ def clean_policies(policies: DataFrame) -> DataFrame:
 def dropped_policies(policies: DataFrame) -> DataFrame:
     """Every row cleaning discards, with `reason` 'incomplete' or 'duplicate_id'."""
     flagged = policies.withColumn("_incomplete", any_missing(policies, POLICY_REQUIRED))
-    ranked = rank_complete(flagged, "id", POLICY_ORDER)
-    reason = (F.when(F.col("_incomplete"), F.lit("incomplete"))
-              .when(F.col("_rank") > 1, F.lit("duplicate_id")))
-    return ranked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("_incomplete", "_rank")
+    incomplete = flagged.filter(F.col("_incomplete")).drop("_incomplete").withColumn("reason", F.lit("incomplete"))
+    complete = flagged.filter(~F.col("_incomplete")).drop("_incomplete")
+    duplicates = repeat_rows(discarded_copies(complete, "id", POLICY_ORDER), "_n").drop("_n")
+    return incomplete.unionByName(duplicates.withColumn("reason", F.lit("duplicate_id")))
 
 
 def policy_ids(policies: DataFrame) -> DataFrame:

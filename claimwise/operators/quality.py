@@ -52,16 +52,35 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
             .select(*df.columns))
 
 
-def rank_complete(df: DataFrame, key: str, order: list[str], incomplete: str = "_incomplete",
-                  name: str = "_rank") -> DataFrame:
-    """Add the 1-based position of each complete row among its key's complete rows.
-
-    Rows that tie on every ordering column are exact copies as far as the
-    order can tell, so which copy gets rank 1 does not change any value.
-    Rows flagged incomplete are not ranked among the others; each gets a
-    window partition of its own through a unique spread value, so many
-    incomplete rows sharing a key (or a null key) never fill one task.
+def repeat_rows(df: DataFrame, count: str, chunk: int = 1024) -> DataFrame:
+    """Each row repeated `count` times (rows with a count of 0 or less vanish).
+
+    Two nested explodes keep every generated array at most `chunk` long, so a
+    row standing for millions of identical copies never builds one huge array.
+    """
+    n = F.col(count)
+    chunks = F.sequence(F.lit(0), (F.ceil(n / F.lit(chunk)) - 1).cast("int"))
+    in_chunk = F.sequence(F.lit(1), F.least(F.lit(chunk), (n - F.col("_chunk") * F.lit(chunk)).cast("int")))
+    return (df.filter(n > 0).withColumn("_chunk", F.explode(chunks))
+            .withColumn("_copy", F.explode(in_chunk)).drop("_chunk", "_copy"))
+
+
+def discarded_copies(complete: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The complete rows that deduplication on `key` discards, with their multiplicity.
+
+    Identical rows are first collapsed to one row with a count `_n` (combined
+    map-side, so heavily repeated rows never gather in one task); each
+    distinct row is then joined to the row kept for its key (the first in
+    `order`, as `first_per_key` chooses) through a skew-safe join. The kept
+    row's group gives up one copy; every other group is discarded whole.
+    Returns the distinct rows with `_n` = copies discarded.
     """
-    spread = F.when(F.col(incomplete), F.monotonically_increasing_id()).otherwise(F.lit(0))
-    w = Window.partitionBy(key, "_spread").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn("_spread", spread).withColumn(name, F.row_number().over(w)).drop("_spread")
+    from claimwise.operators.skew import salted_join
+    cols = complete.columns
+    groups = complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    kept = first_per_key(complete, key, order)
+    marker = kept.select(key, F.struct(*[F.col(c) for c in cols if c != key]).alias("_kept"))
+    joined = salted_join(groups, marker, key, "inner")
+    this = F.struct(*[F.col(c) for c in cols if c != key])
+    is_kept = this.eqNullSafe(F.col("_kept"))
+    return joined.withColumn("_n", F.when(is_kept, F.col("_n") - 1).otherwise(F.col("_n"))).drop("_kept")

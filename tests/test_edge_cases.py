@@ -59,3 +59,10 @@ def test_dropped_claims_split_all_rows(spark, scratch):
     assert sorted((r.claim_id, r.reason) for r in dropped) == [
         ("C1", "duplicate_claim_id"), ("C10", "incomplete"), ("C3", "unknown_customer"), ("C5", "incomplete"),
         ("C6", "incomplete")]
+
+
+def test_repeat_rows_expands_in_bounded_chunks(spark):
+    from claimwise.operators.quality import repeat_rows
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 5), ("d", 2500)], "k string, n long")
+    counts = dict(repeat_rows(df, "n", chunk=7).groupBy("k").count().collect())
+    assert counts == {"b": 1, "c": 5, "d": 2500}
