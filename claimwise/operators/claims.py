@@ -92,9 +92,9 @@ def dropped_claims(tagged: DataFrame, policy_ids: DataFrame, hot_rows: int = DEF
     complete = flagged.filter(~F.col("_incomplete")).drop("_incomplete")
     # The source table breaks ties between identical rows of different files.
     order = CLAIM_ORDER + ["source_table"]
-    duplicates = repeat_rows(discarded_copies(complete, "claim_id", order), "_n").drop("_n") \
-        .withColumn("reason", F.lit("duplicate_claim_id"))
     kept = first_per_key(complete, "claim_id", order)
+    duplicates = repeat_rows(discarded_copies(complete, "claim_id", order, kept), "_n").drop("_n") \
+        .withColumn("reason", F.lit("duplicate_claim_id"))
     unknown = (salted_join(kept, customer_ids(policy_ids), "customer_id", "left_anti", hot_rows)
                .withColumn("reason", F.lit("unknown_customer")))
     return incomplete.unionByName(duplicates).unionByName(unknown)

@@ -65,7 +65,7 @@ def repeat_rows(df: DataFrame, count: str, chunk: int = 1024) -> DataFrame:
             .withColumn("_copy", F.explode(in_chunk)).drop("_chunk", "_copy"))
 
 
-def discarded_copies(complete: DataFrame, key: str, order: list[str]) -> DataFrame:
+def discarded_copies(complete: DataFrame, key: str, order: list[str], kept: DataFrame | None = None) -> DataFrame:
     """The complete rows that deduplication on `key` discards, with their multiplicity.
 
     Identical rows are first collapsed to one row with a count `_n` (combined
@@ -73,12 +73,13 @@ def discarded_copies(complete: DataFrame, key: str, order: list[str]) -> DataFra
     distinct row is then joined to the row kept for its key (the first in
     `order`, as `first_per_key` chooses) through a skew-safe join. The kept
     row's group gives up one copy; every other group is discarded whole.
-    Returns the distinct rows with `_n` = copies discarded.
+    Returns the distinct rows with `_n` = copies discarded. `kept`, when the
+    caller already has it, is `first_per_key(complete, key, order)`.
     """
     from claimwise.operators.skew import salted_join
     cols = complete.columns
     groups = complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    kept = first_per_key(complete, key, order)
+    kept = first_per_key(complete, key, order) if kept is None else kept
     marker = kept.select(key, F.struct(*[F.col(c) for c in cols if c != key]).alias("_kept"))
     joined = salted_join(groups, marker, key, "inner")
     this = F.struct(*[F.col(c) for c in cols if c != key])
