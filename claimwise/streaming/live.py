@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimwise.functions.dates import iso_date, utc_date
 from claimwise.functions.messages import decode_messages
 from claimwise.functions.missing import any_missing
-from claimwise.functions.typing import empty_to_null, money, strict_cast, typed_policy_columns
+from claimwise.functions.typing import empty_to_null, money, strict_cast, typed_claim_columns, typed_policy_columns
 from claimwise.operators import claims as claim_ops
 from claimwise.operators.rating import adjustment_rate, final_premium, premium_status, risk_level, risk_score
 from claimwise.operators.skew import salted_join
@@ -61,20 +61,17 @@ def score_policy_messages(messages: DataFrame) -> DataFrame:
 def typed_claim_messages(messages: DataFrame) -> DataFrame:
     """Claim messages decoded strictly and typed; empty text is null."""
     f = _fields(messages, CLAIM_COLUMNS, strict=True)
-    return f.select(
-        "topic", "partition", "offset", "timestamp",
-        empty_to_null(F.col("claim_id")).alias("claim_id"),
-        strict_cast(empty_to_null(F.col("customer_id")), "bigint", "customer_id").alias("customer_id"),
-        money(empty_to_null(F.col("claim_amount")), "claim_amount").alias("claim_amount"),
-        *[empty_to_null(F.col(c)).alias(c) for c in ("claim_date", "claim_status", "branch")])
+    return f.select("topic", "partition", "offset", "timestamp", *typed_claim_columns())
 
 
 def current_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """The chosen copy of every claim id so far, from the winners changelog."""
     w = changelog.latest(spark, folder, ["claim_id"])
     return w.select("claim_id", *[F.col(f"best.{c}").alias(c) for c in CLAIM_ORDER])
 
 
 def totals_from_winners(winners: DataFrame, policy_ids: DataFrame) -> DataFrame:
+    """Claim totals of known customers over the chosen claims."""
     return claim_ops.claim_totals(winners, policy_ids).select("customer_id", "Total_Claim_Amount")
 
 
