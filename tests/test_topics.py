@@ -118,3 +118,37 @@ def test_back_to_back_publishes_keep_positions_unique(spark, scratch):
     log = topic.read(spark)
     assert log.count() == 40
     assert log.select("partition", "offset").distinct().count() == 40
+
+
+def _halves(spark, folder):
+    log = topic_queries.claims_topic(folder).read(spark)
+    first = log.filter(F.col("offset") % 2 == 0)
+    return first, log.subtract(first)
+
+
+@pytest.mark.parametrize("job", ["dedup", "totals", "windows"])
+def test_stateful_streams_resume_across_runs(spark, scratch, job):
+    from claimwise.plans.inputs import Inputs
+    from claimwise.schemas import CLAIMS_TOPIC
+    from claimwise.sources.topics import FolderTopic
+    from claimwise.streaming import live
+    folder = small()
+    ids = Inputs(spark, folder).policy_ids
+
+    def run(topic, work):
+        stream = topic.read_stream(spark)
+        if job == "dedup":
+            return live.dedup_claims(spark, stream, work)
+        if job == "totals":
+            return live.stream_claim_totals(spark, stream, ids, work)
+        return live.daily_windows(spark, stream, work)
+
+    first, second = _halves(spark, folder)
+    topic = FolderTopic(f"{scratch}/log", CLAIMS_TOPIC)
+    topic.mirror(first)
+    run(topic, f"{scratch}/work")
+    topic.mirror(second)
+    resumed = run(topic, f"{scratch}/work")
+    whole = FolderTopic(f"{scratch}/whole", CLAIMS_TOPIC)
+    whole.mirror(topic_queries.claims_topic(folder).read(spark))
+    assert _multiset(resumed) == _multiset(run(whole, f"{scratch}/work-whole"))
