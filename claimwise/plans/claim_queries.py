@@ -315,3 +315,22 @@ def loss_ratio_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     ratio = F.when(F.col("premium_total") != 0,
                    F.col("claims_total").cast("double") / F.col("premium_total").cast("double"))
     return agg.withColumn("loss_ratio", ratio)
+
+
+def refiling_amount_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims filed in two or more branch files whose amounts disagree, with the spread.
+
+    One row per exact claim id present in several files and carrying at least
+    two distinct non-null amounts: the lowest and highest amount, their gap,
+    and how many rows carry the id. Largest gaps first is the natural review
+    order; the rows themselves are unordered.
+    """
+    tagged = Inputs(spark, folder).tagged_claims.filter(F.col("claim_id").isNotNull())
+    amount = F.when(~F.isnan("claim_amount"), F.col("claim_amount")).cast(MONEY)
+    grouped = tagged.groupBy("claim_id").agg(
+        F.countDistinct("source_table").cast("int").alias("table_count"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.min(amount).alias("min_amount"), F.max(amount).alias("max_amount"))
+    return (grouped.filter((F.col("table_count") >= 2) & (F.col("min_amount") < F.col("max_amount")))
+            .select("claim_id", "table_count", "row_count", "min_amount", "max_amount",
+                    (F.col("max_amount") - F.col("min_amount")).cast("decimal(13,2)").alias("amount_gap")))

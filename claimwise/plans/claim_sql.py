@@ -180,7 +180,22 @@ SELECT *, CASE WHEN premium_total <> 0 THEN CAST(claims_total AS DOUBLE) / CAST(
        AS loss_ratio
 FROM agg"""
 
+REFILING_AMOUNT_GAPS_SQL = "WITH " + CLAIM_CLEAN + """
+, amounts AS (
+  SELECT claim_id, source_table,
+         CASE WHEN NOT isnan(claim_amount) THEN CAST(claim_amount AS DECIMAL(12,2)) END AS amount
+  FROM claims_tagged WHERE claim_id IS NOT NULL
+), grouped AS (
+  SELECT claim_id, CAST(count(DISTINCT source_table) AS INTEGER) AS table_count, count(*) AS row_count,
+         min(amount) AS min_amount, max(amount) AS max_amount
+  FROM amounts GROUP BY claim_id
+)
+SELECT claim_id, table_count, row_count, min_amount, max_amount,
+       CAST(max_amount - min_amount AS DECIMAL(13,2)) AS amount_gap
+FROM grouped WHERE table_count >= 2 AND min_amount < max_amount"""
+
 SQL = {
+    "refiling_amount_gaps": REFILING_AMOUNT_GAPS_SQL,
     "claims_by_region_and_risk": CLAIMS_BY_REGION_AND_RISK_SQL,
     "loss_ratio_by_channel": LOSS_RATIO_BY_CHANNEL_SQL,
     "clean_claims": CLEAN_CLAIMS_SQL,
