@@ -16,7 +16,7 @@ from claimwise.functions.missing import any_missing
 from claimwise.operators import claims as claim_ops
 from claimwise.operators.skew import mark_members, salted_join
 from claimwise.plans import jobs
-from claimwise.plans.inputs import Inputs
+from claimwise.plans.inputs import Inputs, inputs_for
 from claimwise.schemas import CLAIM_COLUMNS, CLAIM_REQUIRED, CLAIMS_OUTPUT, CLAIMS_SCHEMA, MONEY
 from claimwise.settings import run_folder
 from claimwise.sources.csv_files import read_parts, write_csv
@@ -30,22 +30,22 @@ STATUS_COLUMNS = {"Approved": "approved_amount", "Pending": "pending_amount", "R
 
 def clean_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Complete branch rows, one per exact claim_id, amounts exact."""
-    return Inputs(spark, folder).clean_claims
+    return inputs_for(spark, folder).clean_claims
 
 
 def claims_drop_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Stacked branch rows with all six fields present; repeats stay."""
-    return claim_ops.complete_claims(Inputs(spark, folder).stacked_claims)
+    return claim_ops.complete_claims(inputs_for(spark, folder).stacked_claims)
 
 
 def valid_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned claims of known policy ids."""
-    return Inputs(spark, folder).valid_claims
+    return inputs_for(spark, folder).valid_claims
 
 
 def orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned claims whose customer matches no policy row."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     return claim_ops.orphan_claims(inputs.clean_claims, inputs.policy_ids)
 
 
@@ -59,7 +59,7 @@ def claims_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_claim_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the claim totals and, next to them, every branch row that does not reach them."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     out = run_folder(spark, "claims-quarantine")
     write_csv(inputs.claim_totals.select(*CLAIMS_OUTPUT), f"{out}/claims")
     dropped = claim_ops.dropped_claims(inputs.tagged_claims, inputs.policy_ids)
@@ -69,7 +69,7 @@ def dropped_claim_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_claim_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Claim ids on two or more branch rows: rows, files and distinct amounts."""
-    tagged = Inputs(spark, folder).tagged_claims.filter(F.col("claim_id").isNotNull())
+    tagged = inputs_for(spark, folder).tagged_claims.filter(F.col("claim_id").isNotNull())
     return (tagged.groupBy("claim_id")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.countDistinct("source_table").cast("int").alias("table_count"),
@@ -83,7 +83,7 @@ def cross_branch_refilings(spark: SparkSession, folder: str) -> DataFrame:
     The table list per id holds at most one entry per branch file, so the set
     collected per group is bounded by the number of files.
     """
-    tagged = Inputs(spark, folder).tagged_claims.filter(F.col("claim_id").isNotNull())
+    tagged = inputs_for(spark, folder).tagged_claims.filter(F.col("claim_id").isNotNull())
     grouped = tagged.groupBy("claim_id").agg(
         F.array_sort(F.collect_set("source_table")).alias("source_tables"),
         F.min("claim_amount").alias("_lo"), F.max("claim_amount").alias("_hi"))
@@ -99,7 +99,7 @@ def branch_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     compare equal), so membership of customer ids is tested once per distinct
     row, through the skew-safe join.
     """
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     tagged = inputs.tagged_claims
     distinct_rows = tagged.groupBy("source_table", *CLAIM_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     flagged = distinct_rows.withColumn("_incomplete", any_missing(distinct_rows, CLAIM_REQUIRED))
@@ -127,23 +127,23 @@ def _by_column(inputs: Inputs, column: str | Column, name: str) -> DataFrame:
 
 def claims_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Valid claims per branch as written: claims, amount and distinct customers."""
-    return _by_column(Inputs(spark, folder), "branch", "branch")
+    return _by_column(inputs_for(spark, folder), "branch", "branch")
 
 
 def claims_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Valid claims per status as written: claims and amount."""
-    return _by_column(Inputs(spark, folder), "claim_status", "claim_status").drop("customer_count")
+    return _by_column(inputs_for(spark, folder), "claim_status", "claim_status").drop("customer_count")
 
 
 def claims_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Valid claims per calendar month of an ISO claim date; other dates form one null row."""
     month = F.trunc(iso_date(F.col("claim_date")), "month")
-    return _by_column(Inputs(spark, folder), month, "claim_month").drop("customer_count")
+    return _by_column(inputs_for(spark, folder), month, "claim_month").drop("customer_count")
 
 
 def claim_status_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's total split into approved, pending, rejected and other amounts."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     amount = F.col("claim_amount")
     known = F.col("claim_status").isin(list(STATUS_COLUMNS))
     parts = {col: F.sum(F.when(F.col("claim_status") == status, amount).otherwise(F.lit(0).cast(MONEY)))
@@ -158,7 +158,7 @@ def claim_status_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_claimants(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 customers with the largest claim totals, ranked."""
-    totals = Inputs(spark, folder).claim_totals.select(*CLAIMS_OUTPUT)
+    totals = inputs_for(spark, folder).claim_totals.select(*CLAIMS_OUTPUT)
     order = [F.col("Total_Claim_Amount").desc(), F.col("customer_id").asc()]
     top = totals.orderBy(*order).limit(100)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *CLAIMS_OUTPUT)
@@ -166,14 +166,14 @@ def top_claimants(spark: SparkSession, folder: str) -> DataFrame:
 
 def claimants_without_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with a claim total but no cleaned policy."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     rated_ids = inputs.clean_policies.select(F.col("id").alias("customer_id"))
     return inputs.claim_totals.select(*CLAIMS_OUTPUT).join(rated_ids, "customer_id", "left_anti")
 
 
 def policy_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Premium, risk and claims side by side per cleaned policy (both sides keyed uniquely)."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     totals = inputs.claim_totals.withColumnRenamed("customer_id", "id")
     joined = inputs.rated.join(totals, "id", "left")
     return joined.select("id", "Final_Premium", "Premium_Status", "Risk_Score", "Risk_Level",
@@ -198,7 +198,7 @@ def claims_with_risk(spark: SparkSession, folder: str) -> DataFrame:
     One lookup row per policy id carries the rating when the policy is cleaned,
     so a single skew-safe inner join both validates and annotates each claim.
     """
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     ratings = inputs.rated.select(F.col("id").alias("customer_id"), "Risk_Level", "Premium_Status")
     lookup = claim_ops.customer_ids(inputs.policy_ids).join(ratings, "customer_id", "left")
     joined = salted_join(inputs.clean_claims, lookup, "customer_id", "inner")
@@ -208,7 +208,7 @@ def claims_with_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def served_premium_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored premium rows that disagree with the current export's premium."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     stored = inputs.tables.read("premium_served").select(
         "id", F.col("Base_Premium").alias("stored_base"), F.col("Final_Premium").alias("stored_final"),
         F.col("Premium_Status").alias("stored_status"))
@@ -225,7 +225,7 @@ def served_premium_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def served_risk_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored risk rows whose score or level disagrees with the current export."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     stored = inputs.tables.read("risk_served").select(
         "id", F.col("Risk_Score").alias("stored_score"), F.col("Risk_Level").alias("stored_level"))
     current = inputs.rated.select(
@@ -238,7 +238,7 @@ def served_risk_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def served_claims_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored claim totals that differ from the current exports' totals."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     stored = inputs.tables.read("claim_totals_served").select(
         "customer_id", F.col("Total_Claim_Amount").alias("stored_total"))
     current = inputs.claim_totals.select("customer_id", F.col("Total_Claim_Amount").alias("current_total"))
@@ -262,7 +262,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_claimants_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per branch export, over all its rows."""
     from claimwise.operators.sketches import approx_distinct
-    tagged = Inputs(spark, folder).tagged_claims
+    tagged = inputs_for(spark, folder).tagged_claims
     return approx_distinct(tagged, "source_table", "customer_id", "distinct_customers").withColumnRenamed(
         "source_table", "table_name")
 
@@ -270,7 +270,7 @@ def approx_distinct_claimants_by_branch(spark: SparkSession, folder: str) -> Dat
 def approx_claim_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile of valid claim amounts, from a quantile sketch."""
     from claimwise.operators.sketches import approx_quantiles
-    return approx_quantiles(Inputs(spark, folder).valid_claims, "claim_amount", [0.5, 0.9, 0.99])
+    return approx_quantiles(inputs_for(spark, folder).valid_claims, "claim_amount", [0.5, 0.9, 0.99])
 
 
 def approx_heavy_claimants(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +280,7 @@ def approx_heavy_claimants(spark: SparkSession, folder: str) -> DataFrame:
     a fleet customer never concentrates rows in one task.
     """
     from claimwise.operators.sketches import heavy_keys
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     counts = claim_ops.per_customer(inputs.clean_claims, inputs.policy_ids, n=F.count(F.lit(1)))
     return heavy_keys(counts, "customer_id", 0.01)
 
@@ -291,7 +291,7 @@ def claims_by_region_and_risk(spark: SparkSession, folder: str) -> DataFrame:
     Claims are first totalled per customer, so the join to policies is one row
     per customer on both sides; customers without a cleaned policy drop out.
     """
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     policies = inputs.clean_policies.select("id", "Region_Code").join(inputs.rated.select("id", "Risk_Level"), "id")
     totals = inputs.claim_totals.withColumnRenamed("customer_id", "id")
     joined = totals.join(policies, "id")
@@ -303,7 +303,7 @@ def claims_by_region_and_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def loss_ratio_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Claimed amounts against final premiums per policy sales channel."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     channels = inputs.clean_policies.select("id", "Policy_Sales_Channel")
     premiums = inputs.rated.select("id", "Final_Premium").join(channels, "id")
     totals = inputs.claim_totals.select(F.col("customer_id").alias("id"), "Total_Claim_Amount")
@@ -325,7 +325,7 @@ def refiling_amount_gaps(spark: SparkSession, folder: str) -> DataFrame:
     and how many rows carry the id. Largest gaps first is the natural review
     order; the rows themselves are unordered.
     """
-    tagged = Inputs(spark, folder).tagged_claims.filter(F.col("claim_id").isNotNull())
+    tagged = inputs_for(spark, folder).tagged_claims.filter(F.col("claim_id").isNotNull())
     amount = F.when(~F.isnan("claim_amount"), F.col("claim_amount")).cast(MONEY)
     grouped = tagged.groupBy("claim_id").agg(
         F.countDistinct("source_table").cast("int").alias("table_count"),

@@ -10,7 +10,7 @@ from claimwise.operators import policies as policy_ops
 from claimwise.operators.quality import missing_columns
 from claimwise.operators.rating import adjustment_rate, final_premium, premium_status, risk_level, risk_score
 from claimwise.plans import jobs
-from claimwise.plans.inputs import Inputs
+from claimwise.plans.inputs import Inputs, inputs_for
 from claimwise.schemas import (
     CLAIM_REQUIRED, POLICY_REQUIRED, PREMIUM_OUTPUT, PREMIUM_SCHEMA, RISK_SCHEMA,
 )
@@ -27,22 +27,22 @@ RECOGNISED_VALUES = {
 
 def clean_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Complete policy rows, one per id, chosen deterministically."""
-    return Inputs(spark, folder).clean_policies
+    return inputs_for(spark, folder).clean_policies
 
 
 def policy_drop_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Policy rows whose six required fields are present, before deduplication."""
-    return policy_ops.complete_policies(Inputs(spark, folder).raw_policies)
+    return policy_ops.complete_policies(inputs_for(spark, folder).raw_policies)
 
 
 def policy_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-null policy ids, cleaned or not."""
-    return Inputs(spark, folder).policy_ids
+    return inputs_for(spark, folder).policy_ids
 
 
 def dropped_policy_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned policies and, next to them, every discarded row with its reason."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     out = run_folder(spark, "policy-cleaning")
     inputs.clean_policies.write.parquet(f"{out}/cleaned")
     policy_ops.dropped_policies(inputs.raw_policies).write.parquet(f"{out}/quarantine")
@@ -82,7 +82,7 @@ def rating_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def premium_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned policy's total surcharge rate."""
-    return Inputs(spark, folder).clean_policies.select("id", adjustment_rate().alias("Adjustment_Percentage"))
+    return inputs_for(spark, folder).clean_policies.select("id", adjustment_rate().alias("Adjustment_Percentage"))
 
 
 def _premium(inputs: Inputs) -> DataFrame:
@@ -91,7 +91,7 @@ def _premium(inputs: Inputs) -> DataFrame:
 
 def premium_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The ten premium rows with the smallest ids, in id order."""
-    return _premium(Inputs(spark, folder)).orderBy("id").limit(10)
+    return _premium(inputs_for(spark, folder)).orderBy("id").limit(10)
 
 
 def _ranked_top(df: DataFrame, n: int, order) -> DataFrame:
@@ -102,19 +102,19 @@ def _ranked_top(df: DataFrame, n: int, order) -> DataFrame:
 
 def top_premiums(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 policies with the highest final premium, ranked."""
-    ranked = _ranked_top(_premium(Inputs(spark, folder)), 100, [F.col("Final_Premium").desc(), F.col("id").asc()])
+    ranked = _ranked_top(_premium(inputs_for(spark, folder)), 100, [F.col("Final_Premium").desc(), F.col("id").asc()])
     return ranked.select("rank", *PREMIUM_OUTPUT)
 
 
 def risk_premium_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned policies counted by risk level and premium status."""
-    return (Inputs(spark, folder).rated.groupBy("Risk_Level", "Premium_Status")
+    return (inputs_for(spark, folder).rated.groupBy("Risk_Level", "Premium_Status")
             .agg(F.count(F.lit(1)).alias("policy_count")))
 
 
 def risk_level_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Policies per region and risk level, with their mean score."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_for(spark, folder)
     scored = inputs.clean_policies.select("Region_Code", risk_score().alias("Risk_Score"))
     scored = scored.withColumn("Risk_Level", risk_level(F.col("Risk_Score")))
     return (scored.groupBy("Region_Code", "Risk_Level")
@@ -124,7 +124,7 @@ def risk_level_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def premium_by_vehicle_age(spark: SparkSession, folder: str) -> DataFrame:
     """Final premium profile per recorded vehicle age value."""
-    clean = Inputs(spark, folder).clean_policies
+    clean = inputs_for(spark, folder).clean_policies
     priced = clean.select("Vehicle_Age", final_premium(F.col("Annual_Premium"), adjustment_rate()).alias("Final_Premium"))
     return (priced.groupBy("Vehicle_Age")
             .agg(F.count(F.lit(1)).alias("policy_count"),
@@ -135,7 +135,7 @@ def premium_by_vehicle_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def nonstandard_policy_values(spark: SparkSession, folder: str) -> DataFrame:
     """Category values outside the recognised lists, with their row counts."""
-    raw = Inputs(spark, folder).raw_policies
+    raw = inputs_for(spark, folder).raw_policies
     parts = []
     for column, allowed in RECOGNISED_VALUES.items():
         parts.append(raw.select(F.lit(column).alias("column_name"), F.col(column).alias("value"))
@@ -172,7 +172,7 @@ def policy_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_premium_quantiles_by_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Final premium quartiles within each risk level, from quantile sketches."""
     from claimwise.operators.sketches import approx_quantiles
-    rated = Inputs(spark, folder).rated
+    rated = inputs_for(spark, folder).rated
     return approx_quantiles(rated, "Final_Premium", [0.25, 0.5, 0.75], group="Risk_Level")
 
 
@@ -180,6 +180,6 @@ def response_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-fitted cross-sell response scores for every cleaned policy; the model is saved."""
     from claimwise.operators.propensity import cross_fitted_scores
     out = run_folder(spark, "propensity")
-    scores = cross_fitted_scores(Inputs(spark, folder).clean_policies, f"{out}/models")
+    scores = cross_fitted_scores(inputs_for(spark, folder).clean_policies, f"{out}/models")
     scores.write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")

@@ -16,7 +16,7 @@ from claimwise.operators import claims as claim_ops
 from claimwise.operators import policies as policy_ops
 from claimwise.operators.claims import stack_branches
 from claimwise.operators.rating import price_premiums
-from claimwise.plans.inputs import Inputs
+from claimwise.plans.inputs import inputs_for
 from claimwise.schemas import (
     CLAIM_COLUMNS, CLAIMS_OUTPUT, CLAIMS_SCHEMA, CLAIMS_TOPIC, POLICY_COLUMNS, POLICY_TOPIC, PREMIUM_OUTPUT,
     PREMIUM_SCHEMA,
@@ -140,7 +140,7 @@ def claims_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "claims-from-topic")
     raw, _ = land_claims(spark, claims_topic(folder), work)
     typed = typed_claims(drains.read_landed(spark, raw, CLAIM_COLUMNS))
-    totals = claim_ops.claim_totals(claim_ops.clean_claims(typed), Inputs(spark, folder).policy_ids)
+    totals = claim_ops.claim_totals(claim_ops.clean_claims(typed), inputs_for(spark, folder).policy_ids)
     write_csv(totals.select(*CLAIMS_OUTPUT), f"{work}/claims")
     return read_parts(spark, f"{work}/claims", CLAIMS_SCHEMA)
 
@@ -150,7 +150,7 @@ def policy_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "policy-versions")
     raw, _ = land_policies(spark, policy_topic(folder), work)
     topic_version = policy_ops.clean_policies(typed_policies(drains.read_landed(spark, raw, POLICY_COLUMNS)))
-    export_version = Inputs(spark, folder).clean_policies
+    export_version = inputs_for(spark, folder).clean_policies
     fields = [c for c in POLICY_COLUMNS if c != "id"]
     e = export_version.select("id", *[F.col(c).alias(f"e_{c}") for c in fields])
     t = topic_version.select("id", *[F.col(c).alias(f"t_{c}") for c in fields])

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwise.plans.inputs import Inputs
+from claimwise.plans.inputs import inputs_for
 from claimwise.plans.topic_queries import BATCH_MESSAGES, claims_topic, policy_topic
 from claimwise.schemas import CLAIMS_TOPIC
 from claimwise.settings import run_folder
@@ -33,7 +33,7 @@ def stream_claim_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer claim totals kept current while claim messages stream in."""
     work = run_folder(spark, "claim-totals-stream")
     return live.stream_claim_totals(spark, claims_topic(folder).read_stream(spark),
-                                    Inputs(spark, folder).policy_ids, work)
+                                    inputs_for(spark, folder).policy_ids, work)
 
 
 def stream_dedup_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_claims_watermarked_windows(spark: SparkSession, folder: str) -> DataF
 def stream_orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for claim messages whose customer is not a policy of the export."""
     work = run_folder(spark, "orphan-alerts")
-    return live.orphan_alerts(spark, claims_topic(folder).read_stream(spark), Inputs(spark, folder).policy_ids,
+    return live.orphan_alerts(spark, claims_topic(folder).read_stream(spark), inputs_for(spark, folder).policy_ids,
                               work)
 
 

@@ -66,3 +66,20 @@ def test_repeat_rows_expands_in_bounded_chunks(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 5), ("d", 2500)], "k string, n long")
     counts = dict(repeat_rows(df, "n", chunk=7).groupBy("k").count().collect())
     assert counts == {"b": 1, "c": 5, "d": 2500}
+
+
+def test_reports_from_a_prepared_layer_match(spark, scratch):
+    import os
+    from collections import Counter
+    from claimwise.plans.inputs import Inputs
+    from tests.conftest import data_dir
+    folder = os.path.join(data_dir(), "sf0.001")
+    raw = Inputs(spark, folder)
+    layer = Inputs.prepare(spark, folder, f"{scratch}/layer")
+    for name in ("rated", "claim_totals", "valid_claims", "clean_policies"):
+        assert Counter(tuple(r) for r in getattr(layer, name).collect()) == \
+            Counter(tuple(r) for r in getattr(raw, name).collect())
+    for report in (claim_queries.claims_by_branch, claim_queries.policy_overview, policy_queries.top_premiums,
+                   claim_queries.claims_with_risk, claim_queries.approx_heavy_claimants):
+        assert Counter(tuple(r) for r in report(spark, layer).collect()) == \
+            Counter(tuple(r) for r in report(spark, folder).collect())
