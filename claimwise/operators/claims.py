@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
 from claimwise.operators.quality import (
-    discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
+    conform_type, discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
 )
 from claimwise.operators.skew import DEFAULT_HOT_ROWS, salted_join
-from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, CLAIM_REQUIRED, MONEY
+from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, CLAIM_REQUIRED, CLAIM_TYPES, MONEY
 
 
 def stack_branches(frames: dict[str, DataFrame], source_column: str | None = None) -> DataFrame:
@@ -20,7 +20,8 @@ def stack_branches(frames: dict[str, DataFrame], source_column: str | None = Non
 
     Each table is checked on its own first, so a bad file is named in the
     error; columns are then selected by name, so a file with another column
-    order lines up. With `source_column`, each row carries its table name.
+    order lines up, and cast to the declared types where a file stores them
+    differently. With `source_column`, each row carries its table name.
     """
     if not frames:
         raise ValueError("no branch claim tables given")
@@ -29,7 +30,7 @@ def stack_branches(frames: dict[str, DataFrame], source_column: str | None = Non
         if df is None:
             raise ValueError(f"branch location for {name} is unset")
         require_columns(df, CLAIM_REQUIRED, name)
-        cols = [F.col(c) for c in CLAIM_COLUMNS]
+        cols = [conform_type(df, c, CLAIM_TYPES[c]) for c in CLAIM_COLUMNS]
         if source_column:
             cols = [F.lit(name).alias(source_column)] + cols
         parts.append(df.select(*cols))

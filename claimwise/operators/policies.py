@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
 from claimwise.operators.quality import (
-    discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
+    conform_type, discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
 )
 from claimwise.schemas import MONEY, POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIRED, POLICY_TYPES
 
@@ -15,11 +15,12 @@ from claimwise.schemas import MONEY, POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIR
 def conform_policies(raw: DataFrame, table: str = "policy export") -> DataFrame:
     """Check the required names, then select the twelve export columns by name.
 
-    An optional column the export lacks is added as nulls of its type.
+    An optional column the export lacks is added as nulls of its type; a
+    column stored with another type is cast to the declared one.
     """
     require_columns(raw, POLICY_REQUIRED, table)
-    return raw.select(*[F.col(c) if c in raw.columns else F.lit(None).cast(POLICY_TYPES[c]).alias(c)
-                        for c in POLICY_COLUMNS])
+    return raw.select(*[conform_type(raw, c, POLICY_TYPES[c]) if c in raw.columns
+                        else F.lit(None).cast(POLICY_TYPES[c]).alias(c) for c in POLICY_COLUMNS])
 
 
 def complete_policies(policies: DataFrame) -> DataFrame:

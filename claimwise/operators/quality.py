@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimwise.functions.missing import any_missing
 
@@ -31,6 +32,17 @@ def require_columns(df: DataFrame, required: list[str], table: str) -> DataFrame
     return df
 
 
+def conform_type(df: DataFrame, name: str, dtype: T.DataType) -> Column:
+    """The column cast to `dtype` when stored with another type, else unchanged.
+
+    Decimal amounts keep their exactness (money is handled as decimal later).
+    """
+    current = df.schema[name].dataType
+    if current == dtype or (isinstance(current, T.DecimalType) and isinstance(dtype, T.DoubleType)):
+        return F.col(name)
+    return F.col(name).cast(dtype).alias(name)
+
+
 def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
     """Keep rows whose required columns are all present (not null, NaN or '')."""
     return df.filter(~any_missing(df, required))

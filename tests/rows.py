@@ -72,7 +72,8 @@ EXPECTED_TOTALS = {1: "300.30", 3: "0.00", 12: "75.00", 13: "40.00"}
 
 def write_tables(spark, folder: str, policies=EDGE_POLICIES, claims=EDGE_CLAIMS) -> None:
     """Write the made-up tables as `<folder>/<name>.parquet`; Mumbai's columns in another order."""
-    spark.createDataFrame(policies, POLICY_DDL).write.parquet(f"{folder}/policy_rows.parquet")
+    frame = policies if hasattr(policies, "write") else spark.createDataFrame(policies, POLICY_DDL)
+    frame.write.parquet(f"{folder}/policy_rows.parquet")
     for name, rows in claims.items():
         df = spark.createDataFrame(rows, CLAIM_DDL)
         if name == "claims_mumbai":

@@ -57,3 +57,17 @@ def test_text_with_quotes_commas_and_spaces_survives(spark, scratch):
     write_csv(df, f"{scratch}/t")
     back = read_parts(spark, f"{scratch}/t", df.schema).select(F.col("x"), F.col("y")).first()
     assert back.x == 'a "b", c' and back.y == " Yes "
+
+
+def test_exports_with_other_column_types_are_conformed(spark, scratch):
+    from claimwise.plans import policy_queries
+    from tests.rows import EDGE_POLICIES, POLICY_DDL, write_tables
+    write_tables(spark, f"{scratch}/a")
+    # The same made-up rows, with Age and Previously_Insured stored as BIGINT.
+    drifted = spark.createDataFrame(EDGE_POLICIES, POLICY_DDL)
+    drifted = drifted.withColumn("Age", F.col("Age").cast("bigint")) \
+        .withColumn("Previously_Insured", F.col("Previously_Insured").cast("bigint"))
+    write_tables(spark, f"{scratch}/b", policies=drifted)
+    assert dict(spark.read.parquet(f"{scratch}/b/policy_rows.parquet").dtypes)["Age"] == "bigint"
+    assert _rows(policy_queries.rating_job(spark, f"{scratch}/a")) == \
+        _rows(policy_queries.rating_job(spark, f"{scratch}/b"))
