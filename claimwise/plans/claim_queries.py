@@ -1,4 +1,5 @@
-"""Named queries over the branch claim exports. Each takes (spark, table folder).
+"""Named queries over the branch claim exports. Each takes (spark, table folder); those built
+on the shared frames also accept prepared `Inputs` in place of the folder.
 
 Per-customer summaries aggregate *before* the policy-id semi-join, so a fleet
 customer holding a large share of claims is combined map-side rather than

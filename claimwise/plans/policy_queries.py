@@ -1,4 +1,5 @@
-"""Named queries over the policy export. Each takes (spark, table folder)."""
+"""Named queries over the policy export. Each takes (spark, table folder); those built on the
+shared frames also accept prepared `Inputs` in place of the folder."""
 
 from __future__ import annotations
 
