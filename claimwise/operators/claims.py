@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
 from claimwise.operators.quality import (
-    conform_type, discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
+    collapse_copies, conform_type, discarded_copies, drop_incomplete, first_per_key, repeat_rows,
+    require_columns,
 )
 from claimwise.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, CLAIM_REQUIRED, CLAIM_TYPES, MONEY
@@ -93,8 +94,9 @@ def dropped_claims(tagged: DataFrame, policy_ids: DataFrame, hot_rows: int = DEF
     complete = flagged.filter(~F.col("_incomplete")).drop("_incomplete")
     # The source table breaks ties between identical rows of different files.
     order = CLAIM_ORDER + ["source_table"]
-    kept = first_per_key(complete, "claim_id", order)
-    duplicates = repeat_rows(discarded_copies(complete, "claim_id", order, kept), "_n").drop("_n") \
+    groups = collapse_copies(complete)
+    kept = first_per_key(groups.drop("_n"), "claim_id", order)
+    duplicates = repeat_rows(discarded_copies(groups, "claim_id", order, kept), "_n").drop("_n") \
         .withColumn("reason", F.lit("duplicate_claim_id"))
     unknown = (salted_join(kept, customer_ids(policy_ids), "customer_id", "left_anti", hot_rows)
                .withColumn("reason", F.lit("unknown_customer")))

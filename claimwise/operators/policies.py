@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
 from claimwise.operators.quality import (
-    conform_type, discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
+    collapse_copies, conform_type, discarded_copies, drop_incomplete, first_per_key, repeat_rows,
+    require_columns,
 )
 from claimwise.schemas import MONEY, POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIRED, POLICY_TYPES
 
@@ -43,7 +44,7 @@ def dropped_policies(policies: DataFrame) -> DataFrame:
     flagged = policies.withColumn("_incomplete", any_missing(policies, POLICY_REQUIRED))
     incomplete = flagged.filter(F.col("_incomplete")).drop("_incomplete").withColumn("reason", F.lit("incomplete"))
     complete = flagged.filter(~F.col("_incomplete")).drop("_incomplete")
-    duplicates = repeat_rows(discarded_copies(complete, "id", POLICY_ORDER), "_n").drop("_n")
+    duplicates = repeat_rows(discarded_copies(collapse_copies(complete), "id", POLICY_ORDER), "_n").drop("_n")
     return incomplete.unionByName(duplicates.withColumn("reason", F.lit("duplicate_id")))
 
 

@@ -77,21 +77,34 @@ def repeat_rows(df: DataFrame, count: str, chunk: int = 1024) -> DataFrame:
             .withColumn("_copy", F.explode(in_chunk)).drop("_chunk", "_copy"))
 
 
-def discarded_copies(complete: DataFrame, key: str, order: list[str], kept: DataFrame | None = None) -> DataFrame:
-    """The complete rows that deduplication on `key` discards, with their multiplicity.
-
-    Identical rows are first collapsed to one row with a count `_n` (combined
-    map-side, so heavily repeated rows never gather in one task); each
-    distinct row is then joined to the row kept for its key (the first in
-    `order`, as `first_per_key` chooses) through a skew-safe join. The kept
-    row's group gives up one copy; every other group is discarded whole.
-    Returns the distinct rows with `_n` = copies discarded. `kept`, when the
-    caller already has it, is `first_per_key(complete, key, order)`.
+def collapse_copies(complete: DataFrame) -> DataFrame:
+    """Distinct rows with their multiplicity `_n`, checkpointed to the shared folder.
+
+    Identical rows combine map-side, so heavily repeated rows never gather in
+    one task. The result feeds several branches (the kept row per key, the
+    join back to it, reference checks), so its lineage is cut once with a
+    reliable checkpoint instead of re-reading and re-collapsing the input in
+    every branch; a lost executor then re-reads the checkpoint, not the input.
+    """
+    from claimwise.settings import shared_folder
+    shared_folder(complete.sparkSession)
+    groups = complete.groupBy(*complete.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.checkpoint(eager=True)
+
+
+def discarded_copies(groups: DataFrame, key: str, order: list[str], kept: DataFrame | None = None) -> DataFrame:
+    """The rows that deduplication on `key` discards, with their multiplicity.
+
+    `groups` comes from `collapse_copies`. Each distinct row is joined to the
+    row kept for its key (the first in `order`, as `first_per_key` chooses)
+    through a skew-safe join. The kept row's group gives up one copy; every
+    other group is discarded whole. Returns the distinct rows with `_n` =
+    copies discarded. `kept`, when the caller already has it, is
+    `first_per_key` over the distinct rows.
     """
     from claimwise.operators.skew import salted_join
-    cols = complete.columns
-    groups = complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    kept = first_per_key(complete, key, order) if kept is None else kept
+    cols = [c for c in groups.columns if c != "_n"]
+    kept = first_per_key(groups.select(*cols), key, order) if kept is None else kept
     marker = kept.select(key, F.struct(*[F.col(c) for c in cols if c != key]).alias("_kept"))
     joined = salted_join(groups, marker, key, "inner")
     this = F.struct(*[F.col(c) for c in cols if c != key])
