@@ -93,7 +93,8 @@ class PairMerger:
             rank = heapq.heappop(active)
             a, b, merged = self.pairs[rank]
             groups = places.pop(rank)
-            at = np.unique(np.concatenate(groups)) if len(groups) > 1 else np.sort(groups[0])
+            at = np.sort(np.concatenate(groups))
+            at = at[np.append(True, at[1:] != at[:-1])]
             at = at[(symbol[at] == a) & (symbol[after[at]] == b)]
             if a == b and len(at) > 1:
                 at = _every_other(at, after)

@@ -31,3 +31,17 @@ def cpu_chunks(df: DataFrame) -> int:
     """A partition count for CPU-heavy steps: a few tasks per core, and no fewer than the shuffle setting."""
     spark = df.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
+
+
+def fold(id_col: str, n: int):
+    """The fold, 0 to n - 1, that a document's id falls into."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % n
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """doc_id, text and label of at most `rows` labelled documents, chosen by a hash of the id.
+
+    The sample is bounded, so it may be broadcast: the documents are not shuffled."""
+    chosen = (labels.filter(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import bpe, quality_rules
-from claimwise.llm.columns import read_documents
+from claimwise.llm import bpe, markov_model, quality_classifier, quality_rules, toxicity
+from claimwise.llm.columns import fold, read_documents
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,3 +27,26 @@ def document_token_ids(spark: SparkSession, folder: str, vocabulary: str | None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a hidden Markov model, trained on six of seven folds, finds every document."""
+    docs = read_documents(spark, folder).select("doc_id", "text", (fold("doc_id", 7) != 2).alias("training"))
+    return markov_model.score_texts(docs).withColumn("held_out", fold("doc_id", 7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document; labels of one fold in four are never seen."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").filter(fold("doc_id", 4) != 2)
+    scores = quality_classifier.score_quality(read_documents(spark, folder), labels)
+    return scores.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of one fold in five are never seen."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").filter(fold("doc_id", 5) != 0)
+    scores = toxicity.score_toxicity(read_documents(spark, folder), labels)
+    return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
