@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import bpe, markov_model, quality_classifier, quality_rules, toxicity
+from claimwise.llm import bpe, markov_model, near_duplicates, quality_classifier, quality_rules, toxicity
 from claimwise.llm.columns import fold, read_documents
 
 
@@ -50,3 +50,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.score_toxicity(read_documents(spark, folder), labels)
     return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, on four-word shingles."""
+    groups = near_duplicates.group_near_duplicates(read_documents(spark, folder), size=4, threshold=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
