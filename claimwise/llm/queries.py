@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import bpe, markov_model, near_duplicates, quality_classifier, quality_rules, toxicity
+from claimwise.llm import (benchmark_leaks, bpe, markov_model, near_duplicates, quality_classifier, quality_rules,
+                           repeats, toxicity)
 from claimwise.llm.columns import fold, read_documents
 
 
@@ -56,3 +57,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, on four-word shingles."""
     groups = near_duplicates.group_near_duplicates(read_documents(spark, folder), size=4, threshold=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    return repeats.remove_repeated_bytes(read_documents(spark, folder)).select(
+        "doc_id", F.col("n_units").alias("n_bytes"), _removed().alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document has."""
+    return repeats.remove_repeated_passages(read_documents(spark, folder)).select(
+        "doc_id", F.col("n_units").alias("n_words"), _removed().alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _removed() -> Column:
+    return F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+def benchmark_leaks_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it was found."""
+    benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return benchmark_leaks.find_leaks(read_documents(spark, folder), benchmark)
