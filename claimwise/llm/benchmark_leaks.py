@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 PASSAGE = 40  # words of a passage; a new one starts every half
 RANK = 64
 COMMON = 0.05  # words in a larger share of documents than this tell nothing
-CLOSE = 0.5  # least cosine of a candidate
+CLOSE = 0.35  # least cosine of a candidate
 COVERED = 0.6  # least share of the item, and of its answer, in the common subsequence
 MAX_BENCHMARK_BYTES = 64_000_000
 
@@ -106,7 +106,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not len(counts) or not counts[-1]:
         return spark.createDataFrame([], found)
     # Words of a benchmark are telling if they are rare in the corpus; a small corpus keeps all but the most common.
-    telling = counts[:-1] <= max(COMMON * counts[-1], 5)
+    telling = counts[:-1] <= max(COMMON * counts[-1], 50)
     weight = np.log((counts[-1] + 1) / (counts[:-1][telling] + 1)) + 1
     terms = Terms({w: i for i, w in enumerate(np.array(names, dtype=object)[telling])})
 

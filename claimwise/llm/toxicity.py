@@ -97,15 +97,18 @@ class Voters(dict):
 def label_model(votes: np.ndarray, prior: float) -> np.ndarray:
     """Posterior probability of "toxic" for each row of 0/1 votes, from the votes alone."""
     posterior = np.clip(votes.any(axis=1) * 0.9 + 0.01, 0, 1)
-    weight = np.ones(votes.shape[1])
+    quiet = ~votes.any(axis=1)
     for _ in range(30):
         speaks = [(share @ votes + 0.01) / (share.sum() + 1) for share in (posterior, 1 - posterior)]
         # Correlation of the voters beyond what the class explains: a group of alike voters counts about once.
         rest = votes - np.outer(posterior, speaks[0]) - np.outer(1 - posterior, speaks[1])
         size = np.sqrt((rest ** 2).sum(axis=0)) + 1e-9
         weight = 1 / np.clip((np.clip((rest.T @ rest) / np.outer(size, size), 0, 1) ** 2).sum(axis=1), 1, None)
-        # A silent voter abstains: that abuse in one language is missing says nothing about the others.
-        logit = math.log(prior / (1 - prior)) + votes @ (weight * np.log(speaks[0] / speaks[1]))
+        # A silent voter abstains: that abuse in one language is missing says nothing about the others. That all
+        # voters are silent does count.
+        silence = [(share @ quiet + 1) / (share.sum() + 2) for share in (posterior, 1 - posterior)]
+        logit = (math.log(prior / (1 - prior)) + votes @ (weight * np.log(speaks[0] / speaks[1]))
+                 + quiet * math.log(silence[0] / silence[1]))
         posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return posterior
 
