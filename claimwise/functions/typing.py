@@ -36,23 +36,30 @@ def money(c: Column, name: str = "amount") -> Column:
 POLICY_LOAD_TYPES = dict(POLICY_TYPES, Annual_Premium=MONEY)
 
 
-def typed_claim_columns() -> list[Column]:
+def _typed(types: dict[str, T.DataType]) -> list[Column]:
+    """Text columns converted to `types`; the first, the key, also fails on bad text in any other.
+
+    Every use of the rows needs the key, so no column pruning or null filter skips the check."""
+    columns = {name: empty_to_null(F.col(name)) for name in types}
+    typed = {name: c if isinstance(types[name], T.StringType) else strict_cast(c, types[name], name)
+             for name, c in columns.items()}
+    key = next(iter(types))
+    guarded = typed[key]
+    for name, c in columns.items():
+        if name != key and not isinstance(types[name], T.StringType):
+            bad = c.isNotNull() & c.try_cast(types[name]).isNull()
+            guarded = F.when(bad, F.raise_error(F.concat(F.lit(f"cannot convert {name} value '"), c, F.lit("'")))
+                             ).otherwise(guarded)
+    return [(guarded if name == key else c).alias(name) for name, c in typed.items()]
+
+
+def typed_claim_columns(amount: T.DataType = MONEY) -> list[Column]:
     """Claim text columns converted to their types (empty text is null)."""
-    return [
-        empty_to_null(F.col("claim_id")).alias("claim_id"),
-        strict_cast(empty_to_null(F.col("customer_id")), T.LongType(), "customer_id").alias("customer_id"),
-        money(empty_to_null(F.col("claim_amount")), "claim_amount").alias("claim_amount"),
-        *[empty_to_null(F.col(c)).alias(c) for c in ("claim_date", "claim_status", "branch")],
-    ]
+    text = T.StringType()
+    return _typed({"claim_id": text, "customer_id": T.LongType(), "claim_amount": amount, "claim_date": text,
+                   "claim_status": text, "branch": text})
 
 
 def typed_policy_columns(text_columns: list[str], types: dict = POLICY_LOAD_TYPES) -> list[Column]:
     """Policy text columns converted to `types` (load types by default; empty text is null)."""
-    out = []
-    for name in text_columns:
-        dtype = types[name]
-        c = empty_to_null(F.col(name))
-        if not isinstance(dtype, T.StringType):
-            c = strict_cast(c, dtype, name)
-        out.append(c.alias(name))
-    return out
+    return _typed({name: types[name] for name in text_columns})

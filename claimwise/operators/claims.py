@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
+from claimwise.functions.typing import money
 from claimwise.operators.quality import (
     conform_type, discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
 )
 from claimwise.operators.skew import DEFAULT_HOT_ROWS, salted_join
-from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, CLAIM_REQUIRED, CLAIM_TYPES, MONEY
+from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, CLAIM_REQUIRED, CLAIM_TYPES
 
 
 def stack_branches(frames: dict[str, DataFrame], source_column: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def complete_claims(stacked: DataFrame) -> DataFrame:
 def clean_claims(stacked: DataFrame) -> DataFrame:
     """Complete rows, then one row per exact claim_id by CLAIM_ORDER; money exact."""
     kept = first_per_key(complete_claims(stacked.select(*CLAIM_COLUMNS)), "claim_id", CLAIM_ORDER)
-    return kept.withColumn("claim_amount", F.col("claim_amount").cast(MONEY))
+    return kept.withColumn("claim_amount", money(F.col("claim_amount"), "claim_amount"))
 
 
 def customer_ids(policy_ids: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def per_customer(clean: DataFrame, policy_ids: DataFrame, *group_by: str, **aggs
 def claim_totals(clean: DataFrame, policy_ids: DataFrame) -> DataFrame:
     """customer_id, Total_Claim_Amount (DECIMAL(12,2)) and claim_count per valid customer."""
     agg = per_customer(clean, policy_ids, total=F.sum("claim_amount"), claim_count=F.count(F.lit(1)))
-    return agg.select("customer_id", F.col("total").cast(MONEY).alias("Total_Claim_Amount"), "claim_count")
+    return agg.select("customer_id", money(F.col("total"), "Total_Claim_Amount").alias("Total_Claim_Amount"), "claim_count")
 
 
 def dropped_claims(tagged: DataFrame, policy_ids: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:

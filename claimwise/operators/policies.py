@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.missing import any_missing
+from claimwise.functions.typing import money
 from claimwise.operators.quality import (
     conform_type, discarded_copies, drop_incomplete, first_per_key, repeat_rows, require_columns,
 )
-from claimwise.schemas import MONEY, POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIRED, POLICY_TYPES
+from claimwise.schemas import POLICY_COLUMNS, POLICY_ORDER, POLICY_REQUIRED, POLICY_TYPES
 
 
 def conform_policies(raw: DataFrame, table: str = "policy export") -> DataFrame:
@@ -35,7 +36,7 @@ def clean_policies(policies: DataFrame) -> DataFrame:
     complete copy. Annual_Premium becomes DECIMAL(12,2), rounded half up.
     """
     kept = first_per_key(complete_policies(policies), "id", POLICY_ORDER)
-    return kept.withColumn("Annual_Premium", F.col("Annual_Premium").cast(MONEY))
+    return kept.withColumn("Annual_Premium", money(F.col("Annual_Premium"), "Annual_Premium"))
 
 
 def dropped_policies(policies: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimwise.functions.rules import (
     HIGH_PREMIUM_ABOVE, RISK_BANDS, RISK_RULES, SURCHARGE_RULES, band, weighted_sum,
 )
+from claimwise.functions.typing import money
 from claimwise.schemas import MONEY
 
 
@@ -23,7 +24,7 @@ def adjustment_rate(rules=SURCHARGE_RULES) -> Column:
 
 def final_premium(base: Column, rate: Column) -> Column:
     """base x (1 + rate), computed exactly, rounded half up to cents."""
-    return F.round(base * (F.lit(1) + rate), 2).cast(MONEY)
+    return money(F.round(base * (F.lit(1) + rate), 2), "Final_Premium")
 
 
 def premium_status(final: Column) -> Column:

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimwise.operators import claims as claim_ops
 from claimwise.operators import policies as policy_ops
@@ -54,7 +55,7 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", kind: str =
         text = read_csv(spark, path)
         if kind == "claim":
             require_columns(text, CLAIM_REQUIRED, path)
-            return text.select(*typed_claim_columns())
+            return text.select(*typed_claim_columns(T.DoubleType()))
         present = [c for c in POLICY_COLUMNS if c in text.columns]
         require_columns(text, POLICY_REQUIRED, path)
         # Export types: the premium stays DOUBLE, so 'NaN' counts as missing.

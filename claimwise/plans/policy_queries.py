@@ -154,7 +154,10 @@ def policy_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = TableFolder(spark, folder).policies()
     cols = raw.columns
-    as_text = raw.select(*[nan_to_null(raw, c).cast("string").alias(c) for c in cols])
+    # Adding 0.0 makes -0.0 and 0.0 one value.
+    floating = {c for c, kind in raw.dtypes if kind in ("double", "float")}
+    as_text = raw.select(*[(nan_to_null(raw, c) + 0.0 if c in floating else nan_to_null(raw, c)).cast("string").alias(c)
+                           for c in cols])
     long = as_text.unpivot([], cols, "column_name", "value")
     pairs = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     per_column = pairs.groupBy("column_name").agg(

@@ -121,8 +121,12 @@ def typed_claims(landed: DataFrame) -> DataFrame:
 
 def cast_for_load(spark: SparkSession, folder: str) -> DataFrame:
     """Land the policy topic, then convert its text into typed policy rows."""
-    raw, _ = land_policies(spark, policy_topic(folder), run_folder(spark, "policy-typing"))
-    return typed_policies(drains.read_landed(spark, raw, POLICY_COLUMNS))
+    work = run_folder(spark, "policy-typing")
+    raw, _ = land_policies(spark, policy_topic(folder), work)
+    typed = typed_policies(drains.read_landed(spark, raw, POLICY_COLUMNS))
+    # Written first, so that bad text yields no rows at all.
+    typed.write.parquet(f"{work}/typed")
+    return spark.read.schema(typed.schema).parquet(f"{work}/typed")
 
 
 def premium_from_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,15 +53,13 @@ class KafkaTopic:
 class FolderTopic:
     """A topic log kept as Parquet files under `folder`.
 
-    `file_glob` restricts the log to matching file names, so a dump saved as
-    `<folder>/<name>.parquet` among other tables can be streamed as it is.
-    Each published file is one segment of at most `segment_messages` messages;
-    a stream reading `max_messages` per batch takes whole segments.
+    Each writing task appends one segment. With `segment_messages`, segments
+    hold at most so many messages, and a stream reading `max_messages` per
+    batch takes whole segments; only bounded drains need such small files.
     """
     folder: str
     name: str
-    file_glob: str | None = None
-    segment_messages: int = 1000
+    segment_messages: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages (a `value` column) as new segments.
@@ -80,25 +78,27 @@ class FolderTopic:
             (F.shiftleft(F.lit(millis).cast("long"), 23) + row_in_task).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.col("value"))
-        out.write.mode("append").option("maxRecordsPerFile", self.segment_messages).parquet(self.folder)
+        self._append(out)
 
     def mirror(self, log: DataFrame) -> None:
-        """Copy an existing log (with its partitions, offsets and timestamps) as segments."""
-        (log.select(*MESSAGE_COLUMNS).repartition("partition")
-         .sortWithinPartitions("partition", "offset")
-         .write.mode("append").option("maxRecordsPerFile", self.segment_messages).parquet(self.folder))
+        """Copy an existing log (with its partitions, offsets and timestamps) as segments.
+
+        Each task copies a range of offsets, so one long partition is copied by many."""
+        tasks = log.sparkSession.sparkContext.defaultParallelism
+        self._append(log.select(*MESSAGE_COLUMNS).repartitionByRange(tasks, "partition", "offset")
+                     .sortWithinPartitions("partition", "offset"))
+
+    def _append(self, log: DataFrame) -> None:
+        log.write.mode("append").option("maxRecordsPerFile", self.segment_messages or 0).parquet(self.folder)
 
     def _reader(self, spark: SparkSession, streaming: bool):
-        r = (spark.readStream if streaming else spark.read).schema(MESSAGE_SCHEMA)
-        if self.file_glob:
-            r = r.option("pathGlobFilter", self.file_glob)
-        return r
+        return (spark.readStream if streaming else spark.read).schema(MESSAGE_SCHEMA)
 
     def read_stream(self, spark: SparkSession, max_messages: int | None = None) -> DataFrame:
         r = self._reader(spark, True)
         if max_messages:
-            if max_messages < self.segment_messages:
-                raise ValueError("a batch bound below the segment size cannot be met")
+            if not self.segment_messages or max_messages < self.segment_messages:
+                raise ValueError("a batch bound needs segments of at most that size")
             r = r.option("maxFilesPerTrigger", str(max_messages // self.segment_messages))
         return r.parquet(self.folder).select(*MESSAGE_COLUMNS)
 
@@ -107,5 +107,7 @@ class FolderTopic:
 
 
 def dump_topic(tables_folder: str, table: str, topic_name: str) -> FolderTopic:
-    """The topic dump saved as `<tables_folder>/<table>.parquet`, as a readable topic."""
-    return FolderTopic(tables_folder.rstrip("/"), topic_name, file_glob=f"{table}.parquet")
+    """The topic dump saved as `<tables_folder>/<table>.parquet`, a file or a folder of part files.
+
+    The path is a pattern that matches only that name: streams accept a single file only by pattern."""
+    return FolderTopic(f"{tables_folder.rstrip('/')}/{table}.parque[t]", topic_name)

@@ -88,14 +88,18 @@ def _start(spark: SparkSession, start, partitions: int | None) -> StreamingQuery
     def trigger(writer):
         return writer.trigger(availableNow=True)
 
-    if not partitions:
-        return start(trigger)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    # Spark keeps the reports of 100 batches unless told otherwise; a long drain has more.
+    settings = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         return start(trigger)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def run_available(spark: SparkSession, start, partitions: int | None = None) -> StreamReport:

@@ -6,10 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.plans.inputs import inputs_for
-from claimwise.plans.topic_queries import BATCH_MESSAGES, claims_topic, policy_topic
-from claimwise.schemas import CLAIMS_TOPIC
+from claimwise.plans.topic_queries import claims_topic, policy_topic
 from claimwise.settings import run_folder
-from claimwise.sources.topics import FolderTopic
 from claimwise.streaming import live
 
 
@@ -49,11 +47,12 @@ def stream_claims_daily_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_claims_watermarked_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily claim windows closed by a watermark, from the topic mirrored in bounded batches."""
+    """Daily claim windows closed by a watermark.
+
+    The stored topic is read as one batch: split by file, one partition's file
+    would move the watermark past the punctual messages of the others."""
     work = run_folder(spark, "claim-watermarked-windows")
-    topic = FolderTopic(f"{work}/log", CLAIMS_TOPIC, segment_messages=BATCH_MESSAGES)
-    topic.mirror(claims_topic(folder).read(spark))
-    return live.watermarked_windows(spark, topic.read_stream(spark, BATCH_MESSAGES), work)
+    return live.watermarked_windows(spark, claims_topic(folder).read_stream(spark), work)
 
 
 def stream_orphan_claims(spark: SparkSession, folder: str) -> DataFrame:

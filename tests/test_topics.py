@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 
 import pytest
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.messages import decode_messages
 from claimwise.plans import topic_queries
-from claimwise.schemas import CLAIM_COLUMNS, POLICY_COLUMNS, POLICY_TYPES
+from claimwise.schemas import CLAIM_COLUMNS, CLAIMS_TOPIC, POLICY_COLUMNS, POLICY_TYPES
 from claimwise.sources.tables import TableFolder
-from claimwise.streaming import stream_queries
+from claimwise.sources.topics import FolderTopic
+from claimwise.streaming import drain, live, stream_queries
 from tests.conftest import data_dir
 
 
@@ -152,3 +155,36 @@ def test_stateful_streams_resume_across_runs(spark, scratch, job):
     whole = FolderTopic(f"{scratch}/whole", CLAIMS_TOPIC)
     whole.mirror(topic_queries.claims_topic(folder).read(spark))
     assert _multiset(resumed) == _multiset(run(whole, f"{scratch}/work-whole"))
+
+
+def test_topic_stored_as_part_files_is_read_whole(spark, tables_dir, scratch):
+    for table in ("claim_messages", "policy_messages", "policy_rows"):
+        spark.read.parquet(f"{tables_dir}/sf0.001/{table}.parquet").repartition(4).write.parquet(f"{scratch}/{table}.parquet")
+    count = spark.read.parquet(f"{scratch}/claim_messages.parquet").count()
+    assert topic_queries.drain_claims(spark, scratch).count() == count
+    assert stream_queries.stream_claims_daily_windows(spark, scratch).groupBy().sum("message_count").first()[0] == count
+
+
+def test_landed_line_break_stays_in_its_field(spark, scratch):
+    """The claim status is made up for the test."""
+    claim = {"claim_id": "C1", "customer_id": "1", "claim_amount": "1.10", "claim_date": "", "claim_status": "no\ncover",
+             "branch": "x"}
+    topic = FolderTopic(f"{scratch}/log", CLAIMS_TOPIC)
+    topic.publish(spark.createDataFrame([(json.dumps(claim),)], "value string"))
+    drain.drain_claims(spark, topic, f"{scratch}/raw", f"{scratch}/progress")
+    rows = drain.read_landed(spark, f"{scratch}/raw", CLAIM_COLUMNS).collect()
+    assert [r["claim_status"] for r in rows] == ["no\ncover"]
+
+
+def test_only_late_messages_miss_their_window(spark, scratch):
+    """Made-up claims: three days in one batch, then one message for the first day and one much later."""
+    def arrive(days):
+        rows = [(CLAIMS_TOPIC, 0, d, datetime.datetime(2024, 1, d), '{"claim_amount":"1"}') for d in days]
+        (spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value string")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/log"))
+
+    topic = FolderTopic(f"{scratch}/log", CLAIMS_TOPIC)
+    for days in ((1, 2, 9), (1, 20), (25,)):
+        arrive(days)
+        windows = live.watermarked_windows(spark, topic.read_stream(spark), f"{scratch}/work")
+    assert {r["window_start"].day: r["message_count"] for r in windows.collect()} == {1: 1, 2: 1, 9: 1, 20: 1}
