@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from claimwise.settings import run_folder
 
 
-def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Only the id and the text, named doc_id and text; a null text reads as the empty text."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-
-
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
@@ -27,12 +22,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def cpu_chunks(df: DataFrame) -> int:
-    """A partition count for CPU-heavy steps: a few tasks per core, and no fewer than the shuffle setting."""
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
-
-
 def fold(id_col: str, n: int):
     """The fold, 0 to n - 1, that a document's id falls into."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % n
