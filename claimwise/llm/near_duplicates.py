@@ -12,6 +12,9 @@
    near copies costs about n comparisons and not n * n.
 4. A pair's union sketch estimates its similarity; pairs that may reach the
    threshold are confirmed on their whole shingle sets.
+5. Long lists whose documents are still apart, such as many loose variations of
+   one text, are not written out as pairs. Lists with one hub are merged and cut
+   into blocks, and whole blocks of shingle sets are compared by matrix products.
 
 Null, empty and white-space-only texts have no shingles and are linked with nothing.
 """
@@ -34,6 +37,10 @@ LISTED = 32  # of them, values considered for the inverted lists
 PREFIX = 20  # rarest values whose lists a document enters; more than LISTED - PREFIX common values always meet
 MARGIN = 0.2  # how far an estimate may lie below the threshold (four standard deviations of a sketch of 64)
 SET_BYTES = 5  # of each shingle hash in a stored set
+PAIRED = 64  # documents of a list that is written out as pairs; longer lists are compared in blocks
+BLOCK_DOCS = 1_024  # documents of a block, about
+BLOCK_SHINGLES = 2_000_000  # shingles of a block, about
+COLUMNS = 4_096  # shingles of one matrix product
 
 
 class Hashes(dict):
@@ -90,6 +97,20 @@ def inverted_lists(firsts: DataFrame) -> DataFrame:
                          F.explode(F.slice("found", F.lit(1), places)["value"]).alias("value"))
 
 
+def shingle_sets(docs: DataFrame, used: DataFrame, size: int) -> DataFrame:
+    """doc_id and the whole shingle set of the documents in `used`."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Hashes()
+        for batch in batches:
+            sets = [shingles(hashes, t.as_py(), size) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([s.view(np.uint8).reshape(-1, 8)[:, 8 - SET_BYTES:].tobytes() for s in sets],
+                                           pa.binary())], ["doc_id", "members"])
+
+    return stored(docs.select("doc_id", "text").join(used, "doc_id", "left_semi")
+                  .mapInArrow(whole, "doc_id long, members binary"), "shingle-sets")
+
+
 def confirm(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """The pairs a, b whose similarity in percent reaches the threshold on their whole sets."""
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,14 +122,6 @@ def confirm(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, size: int, thr
                 near.append(len({*x} & {*y} & {*union}) >= (threshold / 100 - MARGIN) * len(union))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
-        for batch in batches:
-            sets = [shingles(hashes, t.as_py(), size) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([s.view(np.uint8).reshape(-1, 8)[:, 8 - SET_BYTES:].tobytes() for s in sets],
-                                           pa.binary())], ["doc_id", "members"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
@@ -122,8 +135,7 @@ def confirm(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, size: int, thr
     likely = stored(pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
                     .mapInArrow(estimate, "a long, b long"), "likely-pairs")
     used = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(used, "doc_id", "left_semi")
-                  .mapInArrow(whole, "doc_id long, members binary"), "shingle-sets")
+    sets = shingle_sets(docs, used, size)
     return (likely.join(sets.toDF("a", "members_a"), "a").join(sets.toDF("b", "members_b"), "b")
             .mapInArrow(compare, "a long, b long"))
 
@@ -135,6 +147,60 @@ def _numbers(members: np.ndarray) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def common_members(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of `left` has in common with each set of `right`."""
+    values = [np.concatenate(sets) for sets in (left, right)]
+    rows = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (left, right)]
+    shared = np.intersect1d(*values)
+    total = np.zeros((len(left), len(right)), np.float32)
+    places = []
+    for value, row in zip(values, rows):
+        inside = np.isin(value, shared)
+        column = np.searchsorted(shared, value[inside])
+        order = np.argsort(column, kind="stable")
+        places.append((row[inside][order], column[order]))
+    for first in range(0, len(shared), COLUMNS):
+        parts = []
+        for (row, column), sets in zip(places, (left, right)):
+            a, b = np.searchsorted(column, [first, first + COLUMNS])
+            part = np.zeros((len(sets), min(COLUMNS, len(shared) - first)), np.float32)
+            part[row[a:b], column[a:b] - first] = 1
+            parts.append(part)
+        total += parts[0] @ parts[1].T
+    return total
+
+
+def compare_blocks(members: DataFrame, firsts: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
+    """Links a, b between documents of one hub that are in different parts; one link for two parts is enough.
+
+    `members` has hub, doc_id and part. A task holds two blocks, whatever the number of documents of a hub."""
+    def compare(table: pa.Table) -> pa.Table:
+        ids, part, block, low, high = (table[c].to_numpy() for c in ("doc_id", "part", "block", "low", "high"))
+        sets = [_numbers(np.frombuffer(s.as_buffer(), f"V{SET_BYTES}")) for s in table["members"]]
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        length = np.array([len(s) for s in sets])
+        both = common_members([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
+        union = length[left][:, None] + length[right][None] - both
+        x, y = np.nonzero((100 * both >= threshold * union) & (part[left][:, None] != part[right][None]))
+        x, y = left[x], right[y]
+        parts = np.stack([np.minimum(part[x], part[y]), np.maximum(part[x], part[y])], axis=1)
+        one = np.unique(parts, axis=0, return_index=True)[1]
+        return pa.table({"a": np.minimum(ids[x], ids[y])[one], "b": np.maximum(ids[x], ids[y])[one]})
+
+    sized = stored(members.join(firsts.select("doc_id", "n_shingles"), "doc_id"), "hub-members")
+    blocks = sized.groupBy("hub").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    block, other = F.col("block"), F.col("other")
+    dealt = (sized.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("hub", "doc_id", "part", "block", F.least(block, other).alias("low"),
+                     F.greatest(block, other).alias("high")))
+    sets = shingle_sets(docs, sized.select("doc_id").distinct(), size)
+    return dealt.join(sets, "doc_id").groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def group_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links) of every document."""
     known = stored(sketches(docs, size), "sketches")
@@ -148,15 +214,20 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -
              .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
     links = stored(confirm(pairs, firsts, docs, size, threshold), "links")
     groups = connected_components(links)
-    # What shares a list but not yet a group: compared pair by pair.
+    # What shares a list but not yet a group: short lists pair by pair, long ones in blocks.
     placed = lists.join(groups, "doc_id", "left").select(
         "value", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-    mixed = placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    open_lists = stored(placed.join(mixed.select("value"), "value", "left_semi"), "open-lists")
-    left, right = (open_lists.toDF("value", x, f"part_{x}") for x in "ab")
+    mixed = (placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                         F.count(F.lit(1)).alias("n"))
+             .filter("low < high").join(hubs, "value").select("value", "hub", "n"))
+    open_lists = stored(placed.join(mixed, "value"), "open-lists")
+    short = open_lists.filter(F.col("n") <= PAIRED).select("value", "doc_id", "part")
+    left, right = (short.toDF("value", x, f"part_{x}") for x in "ab")
     rest = (left.join(right, "value").filter("a < b and part_a != part_b").select("a", "b").distinct()
             .join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(confirm(rest, firsts, docs, size, threshold))
+    long_lists = open_lists.filter(F.col("n") > PAIRED).select("hub", "doc_id", "part").distinct()
+    links = (links.unionByName(confirm(rest, firsts, docs, size, threshold))
+             .unionByName(compare_blocks(long_lists, firsts, docs, size, threshold)))
     groups = connected_components(stored(links, "links"))
     return (known.select("doc_id", "n_shingles").join(classes, "doc_id", "left")
             .join(groups.toDF("first", "component_id"), "first", "left")

@@ -118,19 +118,41 @@ def test_repeats_are_removed_as_by_comparing_every_window(docs, kind):
         assert bytes(found[i]["kept"]) == (bytes(rest) if kind == "bytes" else b" ".join(rest)), i
 
 
-def test_near_duplicate_groups(docs):
-    found = {i: r["component_id"] for i, r in by_id(near_duplicates.group_near_duplicates(docs)).items()}
+def groups_by_comparing_all(texts):
+    """The smallest position reachable over links, from every pair of whole shingle sets."""
     sets = []
-    for t in TEXTS:
+    for t in texts:
         w = (t or "").lower().split()
         sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(TEXTS)))
-    for _ in group:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = min(group[a], group[b])
-    assert found == dict(enumerate(group))
+    near = [[b for b, y in enumerate(sets) if x and y and 100 * len(x & y) >= 80 * len(x | y)] for x in sets]
+    group = list(range(len(texts)))
+    while True:
+        step = [min([group[a], *(group[b] for b in near[a])]) for a in range(len(texts))]
+        if step == group:
+            return dict(enumerate(group))
+        group = step
+
+
+def test_near_duplicate_groups(docs):
+    found = {i: r["component_id"] for i, r in by_id(near_duplicates.group_near_duplicates(docs)).items()}
+    assert found == groups_by_comparing_all(TEXTS)
+
+
+def test_loose_variations_of_one_text_are_grouped_in_blocks(spark, monkeypatch):
+    """Made-up variations: some pairs lie just above the threshold and some just below it."""
+    monkeypatch.setattr(near_duplicates, "PAIRED", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 16)
+    base, texts = prose(77, 150).split(), [None, "", "one"]
+    for i in range(120):
+        r = random.Random(i)
+        words = list(base)
+        for k in r.sample(range(150), r.choice([1, 2, 4, 5, 6, 8])):
+            words[k] = r.choice(VOCABULARY)
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: r["component_id"] for i, r in by_id(near_duplicates.group_near_duplicates(docs)).items()}
+    expected = groups_by_comparing_all(texts)
+    assert found == expected and 5 < len({*expected.values()}) < 110
 
 
 def test_leaked_items_are_found_whole_or_paraphrased(spark, docs):
