@@ -2,7 +2,7 @@
 
 Messages carry one JSON object per row with every value a JSON string, and an
 empty string where the row had no value. Decoding keeps JSON strings exactly
-(escapes decoded) and any other JSON value as its JSON text.
+(escapes decoded) and any other JSON value as its JSON text, numbers digit for digit.
 """
 
 from __future__ import annotations
@@ -10,6 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Parts of a JSON text, as patterns: a string, and containers without further containers in them.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_INNER_OBJECT = r'\{(?:[^"{}]++|' + _STRING + r')*+\}'
+_INNER_ARRAY = r'\[(?:[^"\[\]]++|' + _STRING + r')*+\]'
+# A whole object with something after it.
+_TRAILING = r'\A\s*+\{(?:[^"{}]++|' + _STRING + "|" + _INNER_OBJECT + r')*+\}\s*+\S'
+# The next number that is a value of the outer object, and all that comes before it.
+_NUMBER = (r'\G((?:\A\s*+\{)?+(?:[^"0-9\[{-]++|' + _STRING + "|" + _INNER_OBJECT + "|" + _INNER_ARRAY
+           + r')*+)(-?[0-9][0-9.eE+-]*+)')
+
+
+def _numbers_quoted(value: Column) -> Column:
+    """The JSON object with its unquoted numbers as strings, so that parsing cannot rewrite them."""
+    return F.when(value.rlike(r':\s*-?[0-9]'), F.regexp_replace(value, _NUMBER, '$1"$2"')).otherwise(value)
 
 
 def encode_row(df: DataFrame, columns: list[str]) -> Column:
@@ -21,7 +35,7 @@ def encode_row(df: DataFrame, columns: list[str]) -> Column:
 def decode_messages(messages: DataFrame, columns: list[str], strict: bool, keep: tuple = ()) -> DataFrame:
     """Columns `keep` plus each named key's text; a missing key or JSON null gives ''.
 
-    A value that is not a JSON object fails the job. When `strict`, so does an
+    A value that is not one JSON object, with nothing after it, fails the job. When `strict`, so does an
     object holding a key outside `columns`; otherwise extra keys are ignored.
     `json_tuple` parses each value once for all keys, keeping strings with their
     escapes decoded and other JSON values as their JSON text. Being a
@@ -32,8 +46,9 @@ def decode_messages(messages: DataFrame, columns: list[str], strict: bool, keep:
     raw = [f"_raw_{i}" for i in range(len(columns))]
     # Keys are listed below the generator too, so filters see them as a column.
     with_keys = messages.select(*keep, "value", F.json_object_keys("value").alias("_keys"))
-    checked = with_keys.select(*keep, "value", "_keys", F.json_tuple("value", *columns).alias(*raw))
-    guard = F.when(F.col("_keys").isNull(),
+    checked = with_keys.select(*keep, "value", "_keys",
+                               F.json_tuple(_numbers_quoted(F.col("value")), *columns).alias(*raw))
+    guard = F.when(F.col("_keys").isNull() | F.col("value").rlike(_TRAILING),
                    F.raise_error(F.concat(F.lit("message is not a JSON object: "), F.col("value"))))
     if strict:
         unknown = F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in columns]))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Rows per key above which the key is spread over several join tasks.
 DEFAULT_HOT_ROWS = 1_000_000
+# Rows without a key match nothing and are spread over this many salts.
+NULL_SALTS = 4_096
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str,
@@ -34,9 +36,9 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str,
     hot = (left.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
            .filter(F.col("_rows") >= F.lit(hot_rows))
            .select(F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts")))
+    salts = F.coalesce("_salts", F.when(F.col(key).isNull(), F.lit(NULL_SALTS)), F.lit(1))
     salted_left = (left.join(F.broadcast(hot), left[key] == hot["_hot_key"], "left")
-                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                               .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_salts"))))
+                   .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), salts))
                    .drop("_hot_key", "_salts"))
     copies = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted_right = (right.join(F.broadcast(hot), right[key] == hot["_hot_key"], "left")

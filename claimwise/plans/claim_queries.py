@@ -73,7 +73,7 @@ def duplicate_claim_ids(spark: SparkSession, folder: str) -> DataFrame:
     tagged = inputs_for(spark, folder).tagged_claims.filter(F.col("claim_id").isNotNull())
     return (tagged.groupBy("claim_id")
             .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.countDistinct("source_table").cast("int").alias("table_count"),
+                 F.size(F.collect_set("source_table")).alias("table_count"),  # at most one entry per branch file
                  F.countDistinct("claim_amount").alias("amount_count"))
             .filter(F.col("row_count") >= 2))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from claimwise.functions.messages import decode_messages
 from claimwise.operators.claims import stack_branches
 from claimwise.operators.quality import MissingColumnsError, require_columns
 from claimwise.operators.serving import ServingTable, load_in_order
@@ -57,6 +58,26 @@ GOOD = '{"claim_id": "C1", "customer_id": "1", "claim_amount": "1.5", "claim_dat
        '"claim_status": "Approved", "branch": "Chennai"}'
 
 
+def test_unquoted_values_keep_their_text(spark):
+    """Made-up messages with numbers, containers and digits inside strings."""
+    values = ['{"a": 1.10, "b": "x: 2.50 \\"3.0\\"", "c": 12345678901234567.89}',
+              ' {"a":-1234567890123456789012,"b":[1, "]"],"c":1E5} ',
+              '{"b": {"z": "}", "y": 1}, "a": 7.00, "c": true}', '{"a": null, "c": "é\\n0.10"}', "{}"]
+    rows = decode_messages(spark.createDataFrame([(v,) for v in values], "value string"), ["a", "b", "c"], True)
+    assert [tuple(r) for r in rows.collect()] == [
+        ("1.10", 'x: 2.50 "3.0"', "12345678901234567.89"),
+        ("-1234567890123456789012", '[1,"]"]', "1E5"),
+        ("7.00", '{"z":"}","y":1}', "true"), ("", "", "é\n0.10"), ("", "", "")]
+
+
+@pytest.mark.parametrize("after", [" x", '{"a": "2"}', "}", ","])
+def test_text_after_the_object_fails(spark, after):
+    """Made-up broken messages."""
+    messages = spark.createDataFrame([('{"a": "1}", "b": {"c": 1}}' + after,)], "value string")
+    with pytest.raises(Exception, match="not a JSON object"):
+        decode_messages(messages, ["a"], False).collect()
+
+
 def test_strict_drain_refuses_unknown_keys_and_does_not_advance(spark, scratch):
     extra = GOOD[:-1] + ', "agent": "x"}'  # made up: one key too many
     topic = _topic_with(spark, scratch, [GOOD, extra])
