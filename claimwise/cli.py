@@ -4,6 +4,9 @@
     python -m claimwise risk --policy <path> --output <path>
     python -m claimwise rating --policy <path> --premium <path> --risk <path> --staging <path>
     python -m claimwise claims --policy <path> --chennai <p> --bangalore <p> --hyderabad <p> --mumbai <p> --output <path>
+    python -m claimwise publish-policies --policy <path> --topic-folder <path>
+    python -m claimwise publish-claims --chennai <p> --bangalore <p> --hyderabad <p> --mumbai <p> --topic-folder <path>
+    python -m claimwise load --premium <path> --claims <path> --risk <path> --serving <path>
     python -m claimwise drain-policies --topic-folder <path> --raw <path> --progress <path>
     python -m claimwise drain-claims --topic-folder <path> --raw <path> --progress <path>
 
@@ -22,7 +25,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from claimwise.plans import jobs
+from claimwise.plans import jobs, transfers
 from claimwise.schemas import CLAIMS_TOPIC, POLICY_TOPIC
 from claimwise.sources.topics import FolderTopic
 from claimwise.streaming import drain
@@ -65,6 +68,19 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument(f"--{city}", help=f"{city} claim export (or ${ENV[city]})")
     s.add_argument("--output", help=f"result folder (or ${ENV['output_claims']})")
     s.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    for name in ("publish-policies", "publish-claims"):
+        s = sub.add_parser(name)
+        if name == "publish-policies":
+            s.add_argument("--policy", help=f"policy export (or ${ENV['policy']})")
+        else:
+            for city in ("chennai", "bangalore", "hyderabad", "mumbai"):
+                s.add_argument(f"--{city}", help=f"{city} claim export (or ${ENV[city]})")
+        s.add_argument("--topic-folder", required=True, help="folder holding the topic's Parquet log")
+        s.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    s = sub.add_parser("load")
+    for name in ("premium", "claims", "risk"):
+        s.add_argument(f"--{name}", help=f"{name} result folder (or ${ENV[f'output_{name}']})")
+    s.add_argument("--serving", required=True, help="folder holding the serving tables")
     for name, raw_env in (("drain-policies", ENV["raw_policies"]), ("drain-claims", ENV["raw_claims"])):
         s = sub.add_parser(name)
         s.add_argument("--topic-folder", required=True, help="folder holding the topic's Parquet log")
@@ -84,8 +100,18 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
     if a.job == "rating":
         return jobs.rating_job(spark, _loc(a.policy, ENV["policy"]), _loc(a.premium, ENV["output_premium"]),
                                _loc(a.risk, ENV["output_risk"]), a.staging, a.format).counts
-    if a.job == "claims":
+    if a.job == "publish-policies":
+        return {"messages": transfers.publish_policy_export(
+            spark, _loc(a.policy, ENV["policy"]), FolderTopic(a.topic_folder, POLICY_TOPIC), a.format)}
+    if a.job == "load":
+        results = {t: _loc(getattr(a, t), ENV[f"output_{t}"]) for t in ("premium", "claims", "risk")}
+        return {f"{r.table}_inserted": r.inserted for r in transfers.load_result_folders(spark, results, a.serving)}
+    if a.job in ("claims", "publish-claims"):
         branches = {f"claims_{c}": _loc(getattr(a, c), ENV[c]) for c in ("chennai", "bangalore", "hyderabad", "mumbai")}
+    if a.job == "publish-claims":
+        return {"messages": transfers.publish_branch_exports(
+            spark, branches, FolderTopic(a.topic_folder, CLAIMS_TOPIC), a.format)}
+    if a.job == "claims":
         return jobs.claims_job(spark, _loc(a.policy, ENV["policy"]), branches,
                                _loc(a.output, ENV["output_claims"]), a.format).counts
     if a.job == "drain-policies":

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from claimwise.functions.dates import iso_date
 from claimwise.functions.missing import any_missing
 from claimwise.operators import claims as claim_ops
+from claimwise.operators.rating import adjustment_rate, final_premium, risk_level, risk_score
 from claimwise.operators.skew import mark_members, salted_join
 from claimwise.plans import jobs
 from claimwise.plans.inputs import Inputs, inputs_for
@@ -293,7 +294,7 @@ def claims_by_region_and_risk(spark: SparkSession, folder: str) -> DataFrame:
     per customer on both sides; customers without a cleaned policy drop out.
     """
     inputs = inputs_for(spark, folder)
-    policies = inputs.clean_policies.select("id", "Region_Code").join(inputs.rated.select("id", "Risk_Level"), "id")
+    policies = inputs.clean_policies.select("id", "Region_Code", risk_level(risk_score()).alias("Risk_Level"))
     totals = inputs.claim_totals.withColumnRenamed("customer_id", "id")
     joined = totals.join(policies, "id")
     return joined.groupBy("Region_Code", "Risk_Level").agg(
@@ -305,8 +306,9 @@ def claims_by_region_and_risk(spark: SparkSession, folder: str) -> DataFrame:
 def loss_ratio_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Claimed amounts against final premiums per policy sales channel."""
     inputs = inputs_for(spark, folder)
-    channels = inputs.clean_policies.select("id", "Policy_Sales_Channel")
-    premiums = inputs.rated.select("id", "Final_Premium").join(channels, "id")
+    premiums = inputs.clean_policies.select(
+        "id", "Policy_Sales_Channel",
+        final_premium(F.col("Annual_Premium").cast(MONEY), adjustment_rate()).alias("Final_Premium"))
     totals = inputs.claim_totals.select(F.col("customer_id").alias("id"), "Total_Claim_Amount")
     joined = premiums.join(totals, "id", "left")
     agg = joined.groupBy("Policy_Sales_Channel").agg(
