@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 PASSAGE = 40  # words of a passage; a new one starts every half
 RANK = 64
-COMMON = 0.05  # words in a larger share of documents than this tell nothing
+COMMON = 0.05  # words in a larger share of documents than this tell nothing, except an item's rarest ones
+RAREST = 8  # words of an item that tell at any frequency, at least
+PRESENT = 3  # of them, words that every leak holds, whichever it lacks
 CLOSE = 0.35  # least cosine of a candidate
 COVERED = 0.6  # least share of the item, and of its answer, in the common subsequence
 MAX_BENCHMARK_BYTES = 64_000_000
@@ -107,6 +109,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return spark.createDataFrame([], found)
     # Words of a benchmark are telling if they are rare in the corpus; a small corpus keeps all but the most common.
     telling = counts[:-1] <= max(COMMON * counts[-1], 50)
+    # Many copies of an item make all its words common. Its rarest words tell nevertheless, and more of them than a leak
+    # may lack: where all copies have the same changes, the words that they lack are the rarest.
+    for _, words in items:
+        own = sorted({terms[w] for w in words} - {-1}, key=lambda c: (counts[c], c))
+        telling[own[:max(RAREST, int((1 - COVERED) * len({*words})) + PRESENT)]] = True
+    telling &= counts[:-1] > 0  # a word that no document holds would only turn the item's vector away from its leaks
     weight = np.log((counts[-1] + 1) / (counts[:-1][telling] + 1)) + 1
     terms = Terms({w: i for i, w in enumerate(np.array(names, dtype=object)[telling])})
 

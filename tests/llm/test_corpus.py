@@ -165,6 +165,18 @@ def test_leaked_items_are_found_whole_or_paraphrased(spark, docs):
     assert found == {(i, item) for i in holders for item in (1, 4)}
 
 
+def test_items_leaked_into_many_documents_are_found(spark):
+    """Made-up items: every tenth document holds the first one, and as many hold one rewording of the second."""
+    items = [[f"{name}{k}" for k in range(30)] for name in ("alpha", "beta")]
+    reworded = ["new" if k % 3 == 1 else w for k, w in enumerate(items[1])]
+    added = {0: items[0], 5: reworded}
+    texts = [" ".join([prose(i, 60), *added.get(i % 10, [])]) for i in range(1_200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, int(i % 10 == 5)) for i in range(0, 1_200, 5)}
+
+
 def test_learned_scores_tell_made_up_classes_apart(spark):
     """Quality: shouting with signs is bad. Toxicity: two made-up insults."""
     rows, labels = [], []
