@@ -35,7 +35,7 @@ from claimwise.llm.components import connected_components
 SKETCH = 64  # retained values
 LISTED = 32  # of them, values considered for the inverted lists
 PREFIX = 20  # rarest values whose lists a document enters; more than LISTED - PREFIX common values always meet
-MARGIN = 0.2  # how far an estimate may lie below the threshold (four standard deviations of a sketch of 64)
+MARGIN = 0.3  # how far an estimate may lie below the threshold (six standard deviations of a sketch of 64)
 SET_BYTES = 5  # of each shingle hash in a stored set
 PAIRED = 64  # documents of a list that is written out as pairs; longer lists are compared in blocks
 BLOCK_DOCS = 1_024  # documents of a block, about

@@ -155,6 +155,17 @@ def test_loose_variations_of_one_text_are_grouped_in_blocks(spark, monkeypatch):
     assert found == expected and 5 < len({*expected.values()}) < 110
 
 
+def test_similar_documents_with_unlike_sketches_are_grouped(spark):
+    """Made-up words; those that only one document has are mostly in the sketches. The similarity is 80 % exactly."""
+    hashes = near_duplicates.Hashes()
+    words = sorted((f"word{k}" for k in range(1_000)), key=lambda w: near_duplicates.shingles(hashes, w, 1)[0])
+    single = words[:56:2] + words[-172:]
+    texts = [" ".join(w for w in words if w not in single[k::2]) for k in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_duplicates.group_near_duplicates(docs, size=1))
+    assert [found[i]["component_id"] for i in range(2)] == [0, 0]
+
+
 def test_leaked_items_are_found_whole_or_paraphrased(spark, docs):
     words = PASSAGE.split()[:40]
     changed = " ".join("new" if k % 7 == 3 else w for k, w in enumerate(words))
