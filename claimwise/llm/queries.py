@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import (benchmark_leaks, bpe, markov_model, near_duplicates, quality_classifier, quality_rules,
-                           repeats, toxicity)
+from claimwise.llm import (benchmark_leaks, bpe, filter_audit, markov_model, near_duplicates, quality_classifier,
+                           quality_rules, repeats, toxicity)
 from claimwise.llm.columns import fold, read_documents
 
 
@@ -81,3 +81,9 @@ def benchmark_leaks_found(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it was found."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
     return benchmark_leaks.find_leaks(read_documents(spark, folder), benchmark)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from every source, at each step of each order."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return filter_audit.audit_filters(read_documents(spark, folder), labels)
