@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm import (benchmark_leaks, bpe, filter_audit, markov_model, near_duplicates, quality_classifier,
-                           quality_rules, repeats, toxicity)
+                           quality_rules, repeats, secret_spans, toxicity)
 from claimwise.llm.columns import fold, read_documents
 
 
@@ -87,3 +87,18 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove from every source, at each step of each order."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     return filter_audit.audit_filters(read_documents(spark, folder), labels)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: counts of the well-known forms, their digest, and all spans as text."""
+    found = secret_spans.find_secrets(read_documents(spark, folder))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != secret_spans.MODEL)
+    return found.select("doc_id", *[counted(kind) for kind in secret_spans.PATTERNS],
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
