@@ -159,10 +159,11 @@ class Field:
         while step < STEPS:
             for rows in np.array_split(random.permutation(len(slots)), batches):
                 used = slots[rows].copy()
-                # Words are often hidden, so that shapes and neighbours have to tell a secret, too.
-                hidden = random.random(used.shape[:2]) < 0.4
-                used[..., 0][hidden] = 0
-                used[..., OWN][hidden] = 0
+                # Names, and all that a word shows itself, are often hidden, so that its neighbours have to tell, too.
+                hidden = random.random(used.shape[:2])
+                used[..., 0][hidden < 0.5] = 0
+                used[..., OWN][hidden < 0.5] = 0
+                used[..., :OWN][hidden < 0.25] = 0
                 slopes = self._slopes(used, tags[rows], real[rows])
                 step += 1
                 for w, slope, (mean, square) in zip((self.weights, self.moves), slopes, state):  # Adam
@@ -301,15 +302,25 @@ def more_secrets(text: str, field: Field | None, scores: WordScores | None,
     return spans
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def learn_secrets(docs: DataFrame) -> Field | None:
+    """A field fitted on a bounded sample of `docs`; none where no text holds a known form."""
+    pieces, sample = stored(training_pieces(docs), "secret-pieces"), []
+    for secret in (True, False):
+        some = pieces.filter(F.col("secret") == secret)
+        # Places are spread evenly up to 2 ** 32, so about 1.5 times the sample lies below this one. Without it,
+        # every task would send a whole sample to the driver.
+        highest = int(2 ** 32 * min(1, 1.5 * SAMPLE / max(1, some.count())))
+        sample += some.filter(F.col("place") <= highest).orderBy("place", "words").limit(SAMPLE).collect()
+    return train(sample)
+
+
+def find_secrets(docs: DataFrame, field: Field | None = None) -> DataFrame:
     """doc_id and secrets (kind, start and end in code points, in order) of every document.
 
-    Null and empty texts have none. Where no text holds a known form, the field has nothing to learn from and
-    adds nothing."""
-    pieces = stored(training_pieces(docs), "secret-pieces")
-    sample = [row for secret in (True, False)
-              for row in pieces.filter(F.col("secret") == secret).orderBy("place", "words").limit(SAMPLE).collect()]
-    field = docs.sparkSession.sparkContext.broadcast(train(sample))
+    The field is learned from `docs` unless one is given. It takes a secret of an unknown form for plain text if
+    it meets it in its sample, so such forms have to be rarer than the known ones. Without known forms it has
+    nothing to learn from and adds nothing. Null and empty texts have no secrets."""
+    field = docs.sparkSession.sparkContext.broadcast(field or learn_secrets(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores(field.value) if field.value else None

@@ -76,18 +76,21 @@ def test_slopes_are_those_of_the_likelihood():
 
 def test_finds_secrets_that_the_patterns_miss(spark):
     r = random.Random(8)
-    rows = [(i, f'{prose(r, 20)} token = "{key(r, "0123456789abcdef", 40)}" {prose(r, 20)}') for i in range(150)]
+    rows = [(i, f'{prose(r, 20)} {"token = " if i % 2 else ""}"{key(r, "0123456789abcdef", 40)}" {prose(r, 20)}')
+            for i in range(150)]
     rows += [(i, f"{prose(r, 30)} user{i}@mail.example.org, {r.randint(10 ** 9, 10 ** 10)} {prose(r, 10)}") for i in range(150, 400)]
     missed = key(r, "0123456789ABCDEF", 40)
     odd = [(400, None), (401, ""), (402, " \n"), (403, f'{prose(r, 20)} auth key = "{missed}" {prose(r, 20)}'),
            (404, "z" * 300_000 + " " + prose(r, 50_000)), (404, None)]
-    docs = spark.createDataFrame([(*d, "x") for d in rows + odd], "doc_id long, text string, words string").repartition(3)
-    found = [(row["doc_id"], [tuple(s) for s in row["secrets"]]) for row in secrets.find_secrets(docs).collect()]
+    columns = "doc_id long, text string, words string"
+    field = secrets.learn_secrets(spark.createDataFrame([(*d, "x") for d in rows], columns))
+    docs = spark.createDataFrame([(*d, "x") for d in rows + odd], columns).repartition(3)
+    found = [(row["doc_id"], [tuple(s) for s in row["secrets"]]) for row in secrets.find_secrets(docs, field).collect()]
     assert sorted(i for i, _ in found) == sorted(i for i, _ in rows + odd)
     texts = dict(rows + odd)
     for i, spans in found:
         if i < 150:
-            assert [s[0] for s in spans] == ["assign", "hex"]
+            assert [s[0] for s in spans] == (["assign", "hex"] if i % 2 else ["hex"])
         elif i == 403:
             assert len(spans) == 1 and spans[0][0] == secrets.MODEL and missed in texts[i][spans[0][1]:spans[0][2]]
         else:
