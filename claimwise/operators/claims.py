@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwise.functions.dates import calendar_date
 from claimwise.functions.missing import any_missing
 from claimwise.functions.typing import money
 from claimwise.operators.quality import (
@@ -100,3 +101,36 @@ def dropped_claims(tagged: DataFrame, policy_ids: DataFrame, hot_rows: int = DEF
     unknown = (salted_join(kept, customer_ids(policy_ids), "customer_id", "left_anti", hot_rows)
                .withColumn("reason", F.lit("unknown_customer")))
     return incomplete.unionByName(duplicates).unionByName(unknown)
+
+
+def double_claims(clean: DataFrame, policy_ids: DataFrame) -> DataFrame:
+    """Losses that look claimed twice: one customer, day and amount under several claim ids.
+
+    Claims are grouped first, so that only the few groups with several ids are checked against the policies."""
+    dated = clean.select("customer_id", calendar_date(F.col("claim_date")).alias("claim_date"), "claim_amount", "claim_id")
+    groups = (dated.filter(F.col("claim_date").isNotNull()).groupBy("customer_id", "claim_date", "claim_amount")
+              .agg(F.sort_array(F.collect_list("claim_id")).alias("claim_ids")).filter(F.size("claim_ids") > 1))
+    excess = (F.col("claim_amount") * (F.size("claim_ids") - 1)).cast("decimal(22,2)")
+    return groups.join(customer_ids(policy_ids), "customer_id", "left_semi").withColumn("excess_amount", excess)
+
+
+STATUSES = ("Approved", "Pending", "Rejected")
+
+
+def standard_claims(tagged: DataFrame) -> DataFrame:
+    """One claims table for analysis, from the stacked exports with their `source_table`.
+
+    Ids lose outer spaces and are upper-cased, dates become dates, a status is the known word that the text
+    begins with (else 'Other') and the branch is the city of the export. Of the rows with one id, the first by
+    date (unreadable ones last), customer, amount, status and branch is kept."""
+    status = F.lower(F.ltrim("claim_status"))
+    word = F.coalesce(*[F.when(status.startswith(s.lower()), F.lit(s)) for s in STATUSES], F.lit("Other"))
+    rows = drop_incomplete(tagged, CLAIM_REQUIRED).select(
+        F.upper(F.trim("claim_id")).alias("claim_id"), "customer_id",
+        money(F.col("claim_amount"), "claim_amount").alias("claim_amount"),
+        calendar_date(F.col("claim_date")).alias("claim_date"), word.alias("claim_status"),
+        F.initcap(F.regexp_replace("source_table", "^claims_", "")).alias("branch"))
+    order = ["claim_date", "customer_id", "claim_amount", "claim_status", "branch"]
+    first = F.min(F.struct(F.col("claim_date").isNull().alias("undated"), *order)).alias("first")
+    return rows.filter("claim_id != ''").groupBy("claim_id").agg(first).select(
+        "claim_id", *[f"first.{c}" for c in ("customer_id", "claim_amount", "claim_date", "claim_status", "branch")])

@@ -54,19 +54,34 @@ def score_risk(policies: DataFrame) -> DataFrame:
             .withColumn("Risk_Level", risk_level(F.col("Risk_Score"))))
 
 
-def rate_policies(policies: DataFrame) -> DataFrame:
-    """Premium and risk columns side by side, from one pass over the policies."""
+def rate_policies(policies: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Premium and risk columns side by side, from one pass over the policies, then their columns `keep`."""
     rate = adjustment_rate()
     base = F.col("Annual_Premium").cast(MONEY)
     rated = policies.select(
         F.col("id"),
         base.alias("Base_Premium"),
         final_premium(base, rate).alias("Final_Premium"),
-        risk_score().alias("Risk_Score"),
+        risk_score().alias("Risk_Score"), *keep,
     )
     return rated.select(
         "id", "Base_Premium", "Final_Premium",
         premium_status(F.col("Final_Premium")).alias("Premium_Status"),
         "Risk_Score",
-        risk_level(F.col("Risk_Score")).alias("Risk_Level"),
+        risk_level(F.col("Risk_Score")).alias("Risk_Level"), *keep,
     )
+
+
+def premium_subtotals(policies: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Policies, premium total and High policies for every combination of every subset of `dimensions`.
+
+    `grouped_by` names the subset. The policies are added up once by all dimensions; the subtotals are made
+    from these sums, so the larger part of the work does not grow with the number of subsets."""
+    high = F.count(F.when(F.col("Premium_Status") == "High", 1))
+    finest = rate_policies(policies, tuple(dimensions)).groupBy(*dimensions).agg(
+        F.count(F.lit(1)).alias("policies"), F.sum("Final_Premium").alias("total"), high.alias("high"))
+    used = [F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions]
+    return finest.cube(*dimensions).agg(
+        F.concat_ws(",", *used).alias("grouped_by"), F.sum("policies").alias("policy_count"),
+        F.sum("total").cast("decimal(22,2)").alias("premium_total"), F.sum("high").alias("high_count"),
+    ).select("grouped_by", *dimensions, "policy_count", "premium_total", "high_count")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from claimwise.functions.dates import iso_date
 from claimwise.functions.missing import any_missing
+from claimwise.operators import active
 from claimwise.operators import claims as claim_ops
 from claimwise.operators.rating import adjustment_rate, final_premium, risk_level, risk_score
 from claimwise.operators.skew import mark_members, salted_join
@@ -337,3 +338,25 @@ def refiling_amount_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return (grouped.filter((F.col("table_count") >= 2) & (F.col("min_amount") < F.col("max_amount")))
             .select("claim_id", "table_count", "row_count", "min_amount", "max_amount",
                     (F.col("max_amount") - F.col("min_amount")).cast("decimal(13,2)").alias("amount_gap")))
+
+
+def possible_double_claims(spark: SparkSession, folder) -> DataFrame:
+    """Valid claims that look like one loss claimed twice: same customer, day and amount, several ids."""
+    inputs = inputs_for(spark, folder)
+    return claim_ops.double_claims(inputs.clean_claims, inputs.policy_ids)
+
+
+def standard_claims(spark: SparkSession, folder) -> DataFrame:
+    """The branch exports as one claims table with real dates and uniform names, written for other jobs."""
+    table = claim_ops.standard_claims(inputs_for(spark, folder).tagged_claims)
+    path = f"{run_folder(spark, 'standard-claims')}/claims"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def active_claimants(spark: SparkSession, folder) -> DataFrame:
+    """Distinct customers who claimed in the last 7, 30 and 365 days, from one stored sketch per day."""
+    inputs = inputs_for(spark, folder)
+    path = f"{run_folder(spark, 'active-claimants')}/daily"
+    active.daily_claimants(inputs.clean_claims, inputs.policy_ids).write.parquet(path)
+    return active.recent_claimants(spark.read.parquet(path))

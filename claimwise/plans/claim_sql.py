@@ -194,7 +194,49 @@ SELECT claim_id, table_count, row_count, min_amount, max_amount,
        CAST(max_amount - min_amount AS DECIMAL(13,2)) AS amount_gap
 FROM grouped WHERE table_count >= 2 AND min_amount < max_amount"""
 
+
+
+def calendar_date(text: str) -> str:
+    """The date that a text names in one of three layouts, else null."""
+    layouts = [("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"), ("[0-9]{4}/[0-9]{2}/[0-9]{2}", "%Y/%m/%d"),
+               ("[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y")]
+    cases = " ".join(f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{layout}')"
+                     for shape, layout in layouts)
+    return f"CAST(CASE {cases} END AS DATE)"
+
+
+POSSIBLE_DOUBLE_CLAIMS_SQL = "WITH " + CLAIM_CLEAN + f"""
+SELECT customer_id, day AS claim_date, claim_amount, list(claim_id ORDER BY encode(claim_id)) AS claim_ids,
+       CAST(claim_amount * (count(*) - 1) AS DECIMAL(22,2)) AS excess_amount
+FROM (SELECT *, {calendar_date('claim_date')} AS day FROM claim_valid) WHERE day IS NOT NULL
+GROUP BY customer_id, day, claim_amount HAVING count(*) > 1"""
+
+STANDARD_CLAIMS_SQL = "WITH " + CLAIM_CLEAN + f""",
+standard AS (
+  SELECT upper(trim(claim_id, ' ')) AS claim_id, customer_id, CAST(claim_amount AS DECIMAL(12,2)) AS claim_amount,
+         {calendar_date('claim_date')} AS claim_date,
+         CASE WHEN ltrim(claim_status, ' ') ILIKE 'approved%' THEN 'Approved'
+              WHEN ltrim(claim_status, ' ') ILIKE 'pending%' THEN 'Pending'
+              WHEN ltrim(claim_status, ' ') ILIKE 'rejected%' THEN 'Rejected' ELSE 'Other' END AS claim_status,
+         upper(source_table[8:8]) || source_table[9:] AS branch
+  FROM claims_tagged WHERE {CLAIM_PRESENT}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY claim_date NULLS LAST, customer_id, claim_amount,
+                               claim_status, branch) AS place
+  FROM standard WHERE claim_id <> '')
+SELECT claim_id, customer_id, claim_amount, claim_date, claim_status, branch FROM ranked WHERE place = 1"""
+
+# Exact counts; the query estimates them.
+ACTIVE_CLAIMANTS_EXACT_SQL = "WITH " + CLAIM_CLEAN + f""",
+dated AS (SELECT DISTINCT customer_id, {calendar_date('claim_date')} AS day FROM claim_valid),
+days AS (SELECT DISTINCT day FROM dated WHERE day IS NOT NULL)
+SELECT days.day AS claim_date, w.n AS window_days, count(DISTINCT customer_id) AS distinct_customers
+FROM days, (VALUES (7), (30), (365)) w(n), dated
+WHERE dated.day BETWEEN days.day - CAST(w.n - 1 AS INTEGER) AND days.day GROUP BY 1, 2"""
+
 SQL = {
+    "possible_double_claims": POSSIBLE_DOUBLE_CLAIMS_SQL,
+    "standard_claims": STANDARD_CLAIMS_SQL,
     "refiling_amount_gaps": REFILING_AMOUNT_GAPS_SQL,
     "claims_by_region_and_risk": CLAIMS_BY_REGION_AND_RISK_SQL,
     "loss_ratio_by_channel": LOSS_RATIO_BY_CHANNEL_SQL,

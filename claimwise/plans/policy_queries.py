@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from claimwise.functions.missing import nan_to_null
 from claimwise.operators import policies as policy_ops
 from claimwise.operators.quality import missing_columns
-from claimwise.operators.rating import adjustment_rate, final_premium, premium_status, risk_level, risk_score
+from claimwise.operators.rating import (
+    adjustment_rate, final_premium, premium_status, premium_subtotals, risk_level, risk_score,
+)
 from claimwise.plans import jobs
 from claimwise.plans.inputs import Inputs, inputs_for
 from claimwise.schemas import (
@@ -187,3 +189,9 @@ def response_propensity(spark: SparkSession, folder: str) -> DataFrame:
     scores = cross_fitted_scores(inputs_for(spark, folder).clean_policies, f"{out}/models")
     scores.write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+def premium_summary(spark: SparkSession, folder) -> DataFrame:
+    """Final premiums by region, vehicle age and sales channel, with every subtotal."""
+    return premium_subtotals(inputs_for(spark, folder).clean_policies,
+                             ["Region_Code", "Vehicle_Age", "Policy_Sales_Channel"])

@@ -133,7 +133,19 @@ REQUIRE_COLUMNS_SQL = " UNION ALL ".join(
     [_missing_names("policy_rows", REQUIRED_POLICY_NAMES)]
     + [_missing_names(f"claims_{b}", REQUIRED_CLAIM_NAMES) for b in ("chennai", "bangalore", "hyderabad", "mumbai")])
 
+PREMIUM_SUMMARY_SQL = "WITH " + RATED + """,
+priced AS (SELECT p.Region_Code, p.Vehicle_Age, p.Policy_Sales_Channel, r.Final_Premium, r.Premium_Status
+           FROM policy_clean p JOIN rated r USING (id))
+SELECT concat_ws(',', CASE WHEN grouping(Region_Code) = 0 THEN 'Region_Code' END,
+                 CASE WHEN grouping(Vehicle_Age) = 0 THEN 'Vehicle_Age' END,
+                 CASE WHEN grouping(Policy_Sales_Channel) = 0 THEN 'Policy_Sales_Channel' END) AS grouped_by,
+       Region_Code, Vehicle_Age, Policy_Sales_Channel, count(*) AS policy_count,
+       CAST(sum(Final_Premium) AS DECIMAL(22,2)) AS premium_total,
+       count(*) FILTER (WHERE Premium_Status = 'High') AS high_count
+FROM priced GROUP BY CUBE (Region_Code, Vehicle_Age, Policy_Sales_Channel)"""
+
 SQL = {
+    "premium_summary": PREMIUM_SUMMARY_SQL,
     "clean_policies": CLEAN_POLICIES_SQL,
     "policy_drop_nulls": POLICY_DROP_NULLS_SQL,
     "policy_distinct_ids": POLICY_DISTINCT_IDS_SQL,

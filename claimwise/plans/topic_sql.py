@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the queries that read the topics."""
 
+from claimwise.plans.claim_sql import CLAIM_CLEAN
 from claimwise.plans.policy_sql import POLICY_CLEAN, RATED
 
 POLICY_FIELDS = ["id", "Gender", "Age", "Driving_License", "Region_Code", "Previously_Insured", "Vehicle_Age",
@@ -77,7 +78,41 @@ SELECT topic, partition, count(*) AS message_count, min("offset") AS min_offset,
        count(*) FILTER (WHERE timestamp < prev_ts) AS out_of_order
 FROM ordered GROUP BY topic, partition"""
 
+_REFRESH_FIELDS = ", ".join(POLICY_FIELDS)
+_REFRESH_RATED = RATED.replace(POLICY_CLEAN, "").lstrip(",").replace("policy_clean", "current_policies")
+
+REFRESH_FROM_TOPICS_SQL = "WITH " + POLICY_CLEAN + "," + CLAIM_CLEAN + "," + TYPED_CLAIMS + f""",
+arrived_policies AS (
+  SELECT timestamp, partition, "offset", {", ".join(_typed(f).replace(f"({f},", f"(json_extract_string(value, '$.{f}'),") for f in POLICY_FIELDS)}
+  FROM policy_messages),
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS place
+  FROM arrived_policies
+  WHERE id IS NOT NULL AND Age IS NOT NULL AND Previously_Insured IS NOT NULL AND Vehicle_Age IS NOT NULL
+    AND Vehicle_Damage IS NOT NULL AND Annual_Premium IS NOT NULL),
+current_policies AS (
+  SELECT {_REFRESH_FIELDS}, 'topic' AS source FROM newest WHERE place = 1
+  UNION ALL
+  SELECT {_REFRESH_FIELDS}, 'export' FROM policy_clean WHERE id NOT IN (SELECT id FROM newest)),
+{_REFRESH_RATED},
+all_claims AS (
+  SELECT claim_id, customer_id, CAST(claim_amount AS DECIMAL(12,2)) AS claim_amount, claim_date, claim_status, branch
+  FROM claims_complete
+  UNION ALL
+  SELECT claim_id, customer_id, claim_amount, claim_date, claim_status, branch FROM typed_claims
+  WHERE claim_id IS NOT NULL AND customer_id IS NOT NULL AND claim_amount IS NOT NULL AND claim_date IS NOT NULL
+    AND claim_status IS NOT NULL AND branch IS NOT NULL),
+each_claim AS (
+  SELECT *, row_number() OVER (PARTITION BY claim_id
+                               ORDER BY customer_id, claim_amount, claim_date, claim_status, branch) AS place
+  FROM all_claims),
+totals AS (SELECT customer_id, sum(claim_amount) AS total FROM each_claim WHERE place = 1 GROUP BY customer_id)
+SELECT r.id, c.source, r.Base_Premium, r.Final_Premium, r.Premium_Status, r.Risk_Score, r.Risk_Level,
+       CAST(t.total AS DECIMAL(12,2)) AS Total_Claim_Amount
+FROM rated r JOIN current_policies c USING (id) LEFT JOIN totals t ON t.customer_id = r.id"""
+
 SQL = {
+    "refresh_from_topics": REFRESH_FROM_TOPICS_SQL,
     "drain_policies": DRAIN_POLICIES_SQL,
     "drain_claims": DRAIN_CLAIMS_SQL,
     "drain_resume": DRAIN_CLAIMS_SQL,

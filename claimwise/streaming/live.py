@@ -15,6 +15,8 @@ from claimwise.functions.messages import decode_messages
 from claimwise.functions.missing import any_missing
 from claimwise.functions.typing import empty_to_null, money, strict_cast, typed_claim_columns, typed_policy_columns
 from claimwise.operators import claims as claim_ops
+from claimwise.operators.asof import with_version_as_of
+from claimwise.operators.bursts import claim_bursts
 from claimwise.operators.rating import adjustment_rate, final_premium, premium_status, risk_level, risk_score
 from claimwise.operators.skew import salted_join
 from claimwise.schemas import CLAIM_COLUMNS, CLAIM_ORDER, MONEY, POLICY_COLUMNS, POLICY_REQUIRED
@@ -45,19 +47,65 @@ def late_arrivals(messages: DataFrame, max_days: int = 30) -> DataFrame:
             .filter(F.col("claim_date").isNotNull() & (F.col("days_late") > F.lit(max_days))))
 
 
-def score_policy_messages(messages: DataFrame) -> DataFrame:
-    """Each complete policy message priced and scored on its own values (no dedup)."""
+def score_policy_messages(messages: DataFrame, keep: tuple = ("partition", "offset")) -> DataFrame:
+    """Each complete policy message priced and scored on its own values (no dedup), after its columns `keep`."""
     f = _fields(messages, POLICY_COLUMNS)
-    typed = f.select("partition", "offset", *typed_policy_columns(POLICY_COLUMNS))
+    typed = f.select(*keep, *typed_policy_columns(POLICY_COLUMNS))
     complete = typed.filter(~any_missing(typed, POLICY_REQUIRED))
     final = final_premium(F.col("Annual_Premium").cast(MONEY), adjustment_rate())
-    scored = complete.select("partition", "offset", "id", final.alias("Final_Premium"),
+    scored = complete.select(*keep, "id", final.alias("Final_Premium"),
                              risk_score().alias("Risk_Score"))
-    return scored.select("partition", "offset", "id", "Final_Premium",
+    return scored.select(*keep, "id", "Final_Premium",
                          premium_status(F.col("Final_Premium")).alias("Premium_Status"),
                          "Risk_Score", risk_level(F.col("Risk_Score")).alias("Risk_Level"))
 
 
+def typed_policy_messages(messages: DataFrame) -> DataFrame:
+    """Policy messages typed as loaded, next to timestamp, partition and offset."""
+    f = _fields(messages, POLICY_COLUMNS)
+    return f.select("timestamp", "partition", "offset", *typed_policy_columns(POLICY_COLUMNS))
+
+
+def first_claims(spark: SparkSession, messages: DataFrame, work: str) -> DataFrame:
+    """Each claim once, through its first arrival: first_timestamp and the message's text fields.
+
+    Spark's state keeps the first arrival of every claim id, so a redelivery changes nothing and a message that
+    is handled late still takes its place."""
+    fields = [c for c in CLAIM_COLUMNS if c != "claim_id"]
+    f = _fields(messages, CLAIM_COLUMNS, strict=True).filter(F.col("claim_id") != "")
+    first = F.min(F.struct("timestamp", "partition", "offset", *fields)).alias("first")
+    changelog.run_aggregate(spark, f.groupBy("claim_id"), [first], f"{work}/changes", f"{work}/progress")
+    cur = changelog.latest(spark, f"{work}/changes", ["claim_id"])
+    return cur.select("claim_id", F.col("first.timestamp").alias("first_timestamp"), *[f"first.{c}" for c in fields])
+
+
+def bursts(spark: SparkSession, messages: DataFrame, work: str) -> DataFrame:
+    """Bursts of claims per customer over all first arrivals so far."""
+    customer = strict_cast(empty_to_null(F.col("customer_id")), "bigint", "customer_id")
+    amount = money(empty_to_null(F.col("claim_amount")), "claim_amount")
+    return claim_bursts(first_claims(spark, messages, work).select(
+        customer.alias("customer_id"), "first_timestamp", amount.alias("amount")))
+
+
+def claims_with_policy(spark: SparkSession, claims: DataFrame, policies: DataFrame, work: str) -> DataFrame:
+    """Each claim message with the premium and risk of its customer's policy as it stood when the claim arrived.
+
+    Both topics are appended to tables under `work` as they stream in, and the join reads the tables. So a policy
+    message that is handled late still counts from its own timestamp on, whichever topic is read first."""
+    typed = _fields(claims, CLAIM_COLUMNS, strict=True).select(
+        "partition", "offset", "timestamp", "claim_id",
+        strict_cast(empty_to_null(F.col("customer_id")), "bigint", "customer_id").alias("customer_id"))
+    scored = score_policy_messages(policies, ("partition", "offset", "timestamp"))
+    append_to(spark, typed, f"{work}/claims", f"{work}/progress-claims")
+    append_to(spark, scored, f"{work}/versions", f"{work}/progress-versions")
+    versions = spark.read.schema(scored.schema).parquet(f"{work}/versions").withColumnRenamed("id", "customer_id")
+    joined = with_version_as_of(spark.read.schema(typed.schema).parquet(f"{work}/claims"), versions, "customer_id",
+                                "timestamp", ["partition", "offset"])
+    return joined.select("partition", "offset", "claim_id", "customer_id",
+                         F.col("version.timestamp").alias("policy_timestamp"), "version.Final_Premium",
+                         "version.Premium_Status", "version.Risk_Score", "version.Risk_Level")
+
+
 def typed_claim_messages(messages: DataFrame) -> DataFrame:
     """Claim messages decoded strictly and typed; empty text is null."""
     f = _fields(messages, CLAIM_COLUMNS, strict=True)

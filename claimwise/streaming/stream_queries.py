@@ -3,12 +3,16 @@ as a stream, runs to the end of the data and returns the job's result."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwise.operators import reserving
 from claimwise.plans.inputs import inputs_for
 from claimwise.plans.topic_queries import claims_topic, policy_topic
 from claimwise.settings import run_folder
 from claimwise.streaming import live
+from claimwise.streaming.reviews import PolicyChangeReview
 
 
 def late_claim_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +71,34 @@ def message_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "redeliveries")
     both = policy_topic(folder).read_stream(spark).unionByName(claims_topic(folder).read_stream(spark))
     return live.redeliveries(spark, both, work)
+
+
+def claims_with_policy_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Every claim message with the premium and risk its customer's policy had when it arrived."""
+    work = run_folder(spark, "claims-with-policy")
+    return live.claims_with_policy(spark, claims_topic(folder).read_stream(spark),
+                                   policy_topic(folder).read_stream(spark), work)
+
+
+def claim_reporting_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How the reported amount of each claim month grows with the months until claims arrive."""
+    work = run_folder(spark, "reporting-delays")
+    return reserving.reporting_delays(live.first_claims(spark, claims_topic(folder).read_stream(spark), work))
+
+
+def claim_reserves(spark: SparkSession, folder: str, valuation: datetime.date = datetime.date(2024, 12, 1)) -> DataFrame:
+    """Expected final cost of each claim month as seen at the end of the valuation month."""
+    return reserving.claim_reserves(claim_reporting_delays(spark, folder), valuation)
+
+
+def claim_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Three or more claims of one customer that each arrived within 7 days of the one before."""
+    return live.bursts(spark, claims_topic(folder).read_stream(spark), run_folder(spark, "claim-bursts"))
+
+
+def claims_after_policy_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims that arrived within 30 days of a new or changed version of their customer's policy."""
+    review = PolicyChangeReview(spark, run_folder(spark, "policy-changes"))
+    review.read_policies(policy_topic(folder).read_stream(spark))
+    review.read_claims(claims_topic(folder).read_stream(spark))
+    return review.rows()

@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from claimwise.plans import claim_queries, policy_queries, serving_queries, topic_queries
+from claimwise.plans import claim_queries, policy_queries, refresh, serving_queries, topic_queries
 from claimwise.streaming import stream_queries
 from claimwise.plans.reference import reference_sql
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 
-MODULES = (policy_queries, claim_queries, topic_queries, serving_queries, stream_queries)
+MODULES = (policy_queries, claim_queries, topic_queries, serving_queries, stream_queries, refresh)
 QUERIES = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in reference_sql()}
 
 
