@@ -10,20 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Parts of a JSON text, as patterns: a string, and containers without further containers in them.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_INNER_OBJECT = r'\{(?:[^"{}]++|' + _STRING + r')*+\}'
-_INNER_ARRAY = r'\[(?:[^"\[\]]++|' + _STRING + r')*+\]'
-# A whole object with something after it.
-_TRAILING = r'\A\s*+\{(?:[^"{}]++|' + _STRING + "|" + _INNER_OBJECT + r')*+\}\s*+\S'
-# The next number that is a value of the outer object, and all that comes before it.
-_NUMBER = (r'\G((?:\A\s*+\{)?+(?:[^"0-9\[{-]++|' + _STRING + "|" + _INNER_OBJECT + "|" + _INNER_ARRAY
-           + r')*+)(-?[0-9][0-9.eE+-]*+)')
+# The next number of a JSON text, and all that comes before it; digits inside strings are passed over.
+_NUMBER = r'\G((?:[^"0-9-]++|' + _STRING + r')*+)(-?[0-9][0-9.eE+-]*+)'
+# Begins the strings that stand in for numbers while a text is parsed; a private character of Unicode.
+_MARK = "\uf8d7"
 
 
-def _numbers_quoted(value: Column) -> Column:
-    """The JSON object with its unquoted numbers as strings, so that parsing cannot rewrite them."""
-    return F.when(value.rlike(r':\s*-?[0-9]'), F.regexp_replace(value, _NUMBER, '$1"$2"')).otherwise(value)
+def _numbers_marked(value: Column) -> Column:
+    """The JSON text with its numbers as marked strings, so that parsing cannot rewrite them."""
+    return F.when(value.rlike(r'[:\[,]\s*-?[0-9]'), F.regexp_replace(value, _NUMBER, f'$1"{_MARK}$2"')).otherwise(value)
+
+
+def _numbers_restored(field: Column) -> Column:
+    """A parsed field with its marked strings as the numbers they were, within containers and by itself."""
+    within = F.regexp_replace(field, f'"{_MARK}([^"]*+)"', "$1")
+    return F.when(field.contains(_MARK), F.regexp_replace(within, _MARK, "")).otherwise(field)
+
+
+def _single_object(value: Column) -> Column:
+    """False or null where anything but white space follows a JSON object: the pair (value, 0) would not have two items."""
+    return F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
 
 
 def encode_row(df: DataFrame, columns: list[str]) -> Column:
@@ -47,8 +54,8 @@ def decode_messages(messages: DataFrame, columns: list[str], strict: bool, keep:
     # Keys are listed below the generator too, so filters see them as a column.
     with_keys = messages.select(*keep, "value", F.json_object_keys("value").alias("_keys"))
     checked = with_keys.select(*keep, "value", "_keys",
-                               F.json_tuple(_numbers_quoted(F.col("value")), *columns).alias(*raw))
-    guard = F.when(F.col("_keys").isNull() | F.col("value").rlike(_TRAILING),
+                               F.json_tuple(_numbers_marked(F.col("value")), *columns).alias(*raw))
+    guard = F.when(F.col("_keys").isNull() | ~F.coalesce(_single_object(F.col("value")), F.lit(False)),
                    F.raise_error(F.concat(F.lit("message is not a JSON object: "), F.col("value"))))
     if strict:
         unknown = F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in columns]))
@@ -58,6 +65,6 @@ def decode_messages(messages: DataFrame, columns: list[str], strict: bool, keep:
         )
     # The guard is null for an acceptable value; folding it into the first
     # column keeps the check in the same projection as the fields.
-    first = F.coalesce(guard, F.coalesce(F.col(raw[0]), F.lit("")))
-    rest = [F.coalesce(F.col(r), F.lit("")).alias(c) for r, c in zip(raw[1:], columns[1:])]
+    first = F.coalesce(guard, F.coalesce(_numbers_restored(F.col(raw[0])), F.lit("")))
+    rest = [F.coalesce(_numbers_restored(F.col(r)), F.lit("")).alias(c) for r, c in zip(raw[1:], columns[1:])]
     return checked.select(*keep, first.alias(columns[0]), *rest)

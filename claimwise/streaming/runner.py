@@ -9,7 +9,7 @@ committed batch and a failed batch is processed again in full.
 from __future__ import annotations
 
 import threading
-import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -27,34 +27,42 @@ class StreamReport:
 
 
 class _ProgressCounter(StreamingQueryListener):
-    """Collects numInputRows per batch for the queries it is told to watch."""
+    """Collects numInputRows per batch for the queries it is told to watch, by query name.
+
+    A query is watched from before its start, and events come in order, so once its end is reported all of its
+    batches have been."""
 
     def __init__(self):
-        self._lock = threading.Lock()
+        self._ended = threading.Condition()
         self._rows: dict[str, list[int]] = {}
+        self._names: dict[str, str] = {}
 
-    def watch(self, query_run_id: str) -> None:
-        with self._lock:
-            self._rows.setdefault(query_run_id, [])
+    def watch(self, name: str) -> None:
+        self._rows[name] = []
 
-    def rows(self, query_run_id: str) -> list[int]:
-        with self._lock:
-            return list(self._rows.get(query_run_id, []))
+    def take(self, name: str, timeout: float) -> list[int] | None:
+        """The rows per batch of an ended query; None if its end is not reported in time."""
+        with self._ended:
+            ended = self._ended.wait_for(lambda: name not in self._names.values(), timeout)
+            rows = self._rows.pop(name)
+        return rows if ended else None
 
     def onQueryStarted(self, event):
-        pass
+        if event.name in self._rows:
+            self._names[str(event.runId)] = event.name
 
     def onQueryProgress(self, event):
-        p = event.progress
-        with self._lock:
-            if str(p.runId) in self._rows:
-                self._rows[str(p.runId)].append(int(p.numInputRows))
+        name = self._names.get(str(event.progress.runId))
+        if name:
+            self._rows[name].append(int(event.progress.numInputRows))
 
     def onQueryIdle(self, event):
         pass
 
     def onQueryTerminated(self, event):
-        pass
+        with self._ended:
+            self._names.pop(str(event.runId), None)
+            self._ended.notify_all()
 
 
 _COUNTERS: dict[int, _ProgressCounter] = {}
@@ -79,27 +87,23 @@ def state_partitions(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
-def _start(spark: SparkSession, start, partitions: int | None) -> StreamingQuery:
+def _start(spark: SparkSession, start, partitions: int | None, name: str) -> StreamingQuery:
     """Start a query; with `partitions`, its shuffles and state use that many.
 
     The streaming engine copies the session settings when the query starts, so
     the count is set only around the start and the session keeps its own.
     """
     def trigger(writer):
-        return writer.trigger(availableNow=True)
-
-    # Spark keeps the reports of 100 batches unless told otherwise; a long drain has more.
-    settings = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
-    if partitions:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    previous = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+        return writer.queryName(name).trigger(availableNow=True)
+
+    if not partitions:
+        return start(trigger)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
         return start(trigger)
     finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_available(spark: SparkSession, start, partitions: int | None = None) -> StreamReport:
@@ -109,19 +113,14 @@ def run_available(spark: SparkSession, start, partitions: int | None = None) ->
     DataStreamWriter and must return the started StreamingQuery. Stateful
     queries pass `partitions` (see `state_partitions`).
     """
-    counter = _counter(spark)
-    query: StreamingQuery = _start(spark, start, partitions)
-    counter.watch(str(query.runId))
+    counter, name = _counter(spark), f"claimwise-{uuid.uuid4().hex}"
+    counter.watch(name)
+    query: StreamingQuery = _start(spark, start, partitions, name)
     query.awaitTermination()
-    # Progress events are delivered asynchronously; the last batch's event may
-    # trail termination, so fall back on the query's own progress buffer.
-    recent = [int(p["numInputRows"]) for p in query.recentProgress]
-    deadline = time.monotonic() + 5
-    rows = counter.rows(str(query.runId))
-    while len(rows) < len(recent) and time.monotonic() < deadline:
-        time.sleep(0.05)
-        rows = counter.rows(str(query.runId))
-    return StreamReport(rows if len(rows) >= len(recent) else recent)
+    rows = counter.take(name, timeout=60)
+    if rows is None:
+        raise RuntimeError(f"the batches of {name} were not all reported; its output is complete")
+    return StreamReport(rows)
 
 
 def run_until_first_batch(spark: SparkSession, start, poll_seconds: float = 0.05) -> None:
