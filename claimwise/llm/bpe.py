@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Texts are worked through in slices of about this many characters; longer texts are cut at white space.
-SLICE_CHARS = 16_000_000
+SLICE_CHARS = 3_000_000
 # Distinct words a task remembers before it starts afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -126,6 +126,12 @@ class Numbered(dict):
         return number
 
 
+def token_texts(spec: dict) -> list[str]:
+    """The text of every token, by its id."""
+    texts = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [texts.get(i, "") for i in range(max(texts) + 1)]
+
+
 class Tokenizer:
     """Splits texts into words and keeps the ids of the words met so far."""
 
@@ -139,10 +145,6 @@ class Tokenizer:
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
         self.words = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
-        size = max([*model["vocab"].values(), *self.special.values()]) + 1
-        self.tokens = [""] * size
-        for token, i in [*model["vocab"].items(), *self.special.items()]:
-            self.tokens[i] = token
         self.forget()
 
     def forget(self) -> None:
@@ -197,9 +199,6 @@ class Tokenizer:
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[code] - (ends - sizes), sizes)
         return self.ids[at], totals
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join([self.tokens[i] for i in ids])
-
 
 def _parts(text: str) -> Iterator[str]:
     """A long text in parts that end at white space, so that no word is cut."""
@@ -224,9 +223,9 @@ def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Recor
                 yield batch.slice(a, b - a)
 
 
-def _load(name: str) -> Tokenizer:
+def _read(name: str) -> dict:
     with open(SparkFiles.get(name), encoding="utf-8") as file:
-        return Tokenizer(json.load(file))
+        return json.load(file)
 
 
 def _share(df: DataFrame, vocabulary: str) -> str:
@@ -241,7 +240,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     docs = docs.select(*[f"`{c}`" for c in [*others, text_col]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(name)
+        tokenizer = Tokenizer(_read(name))
         for batch in _slices(batches, text_col):
             ids, counts = tokenizer.encode([t or "" for t in batch[text_col].to_pylist()])
             offsets = pa.array(np.append(0, np.cumsum(counts)), type=pa.int32())
@@ -257,9 +256,9 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_col:
     encoded = encoded.select(*[f"`{c}`" for c in others])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(name)
+        tokens = token_texts(_read(name))
         for batch in batches:
-            texts = [tokenizer.decode(ids.values.tolist() if ids.is_valid else []) for ids in batch[ids_col]]
+            texts = [" ".join([tokens[i] for i in ids.values.tolist()]) if ids.is_valid else "" for ids in batch[ids_col]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, text_col])
 
