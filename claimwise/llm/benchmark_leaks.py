@@ -6,7 +6,8 @@
 2. A randomised singular value decomposition of all passages gives the latent
    space: every task multiplies its passages with a random matrix and Spark sums
    the small products.
-3. Passages close to an item in that space are candidates. A candidate is a leak
+3. Passages close to an item in that space are candidates, and so are places
+   that hold an item word for word. A candidate is a leak
    if the longest common subsequence of words covers most of the item and of
    its answer, which is the item's last sentence.
 
@@ -16,6 +17,7 @@ checked. Null and empty texts, and items without words, are never leaks.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -24,7 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PASSAGE = 40  # words of a passage; a new one starts every half
+HALF = 20  # words of half a passage; a new one starts every half
+PASSAGE = 2 * HALF
+GROUP = 100_000  # words that are looked up and multiplied at once
+REMEMBERED = 300_000  # words whose column a task keeps
 RANK = 64
 COMMON = 0.05  # words in a larger share of documents than this tell nothing, except an item's rarest ones
 RAREST = 8  # words of an item that tell at any frequency, at least
@@ -43,16 +48,62 @@ def words_of(text: str | None) -> list[str]:
 class Terms(dict):
     """The column of each telling word, punctuation around it aside; -1 for any other word."""
 
-    def __missing__(self, word: str) -> int:
-        return self.get(word.strip(EDGE), -1)
-
+    def __init__(self, columns: dict[str, int]):
+        super().__init__(columns)
+        self.columns = columns
 
-def passages(words: list[str], terms: Terms) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, column) of every telling word; a word lies in two passages."""
-    code = np.fromiter(map(terms.__getitem__, words), np.int64, len(words))
-    at = np.flatnonzero(code >= 0)
-    part = at // (PASSAGE // 2)
-    return np.concatenate([part, part[part > 0] - 1]), np.concatenate([code[at], code[at[part > 0]]])
+    def __missing__(self, word: str) -> int:
+        if len(self) > REMEMBERED:
+            self.clear()
+            self.update(self.columns)
+        self[word] = column = self.columns.get(word.strip(EDGE), -1)
+        return column
+
+
+class Passages:
+    """The telling words of many texts, by passage. Passages are numbered through all texts.
+
+    text, at and code tell for every telling word its text, its place there and its column. part and column do so
+    for the passages: a word lies in two of them, or in one at a text's beginning."""
+
+    def __init__(self, texts: list[list[str]], terms: Terms):
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        code = np.fromiter(map(terms.__getitem__, itertools.chain.from_iterable(texts)), np.int64, sizes.sum())
+        place = np.flatnonzero(code >= 0)
+        ends = np.cumsum(sizes)
+        self.text = np.searchsorted(ends, place, side="right")
+        self.at, self.code = place - (ends - sizes)[self.text], code[place]
+        self.first = np.append(0, np.cumsum(sizes // HALF + 1))  # number of each text's first passage
+        part = self.at // HALF + self.first[self.text]
+        inner = self.at >= HALF
+        self.part = np.concatenate([part, part[inner] - 1])
+        self.column = np.concatenate([self.code, self.code[inner]])
+
+    def vectors(self, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the passages that have telling words, and their sums of the basis' rows."""
+        return _summed(self.part, basis[self.column])
+
+
+def _summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each the sum of its rows."""
+    if not len(keys):
+        return keys, rows
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(rows[order], starts, axis=0)
+
+
+def _groups(texts: Iterator[str | None]) -> Iterator[list[list[str]]]:
+    """The words of the texts, in groups of bounded size; a longer text is a group of its own."""
+    group, size = [], 0
+    for text in texts:
+        group.append(words_of(text))
+        size += len(group[-1])
+        if size > GROUP:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def common_subsequence(item: list[str], text: list[str]) -> np.ndarray:
@@ -118,23 +169,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weight = np.log((counts[-1] + 1) / (counts[:-1][telling] + 1)) + 1
     terms = Terms({w: i for i, w in enumerate(np.array(names, dtype=object)[telling])})
 
-    def vectors(part: np.ndarray, code: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the passages that have telling words, and their weighted sums of the basis' rows."""
-        order = np.argsort(part, kind="stable")
-        part, code = part[order], code[order]
-        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.empty(0, np.int64)
-        rows = np.add.reduceat(basis[code], starts, axis=0) if len(part) else np.empty((0, basis.shape[1]))
-        return part[starts], rows
-
     rank = min(RANK, len(weight))
     random = np.random.default_rng(17).normal(size=(len(weight), rank)) * weight[:, None]
 
     def sketch(texts: Iterator[str]) -> np.ndarray:
         total = np.zeros((len(weight), rank))
-        for text in texts:
-            part, code = passages(words_of(text), terms)
-            found, rows = vectors(part, code, random)
-            np.add.at(total, code, rows[np.searchsorted(found, part)] * weight[code][:, None])
+        for group in _groups(texts):
+            found = Passages(group, terms)
+            part, rows = found.vectors(random)
+            column, sums = _summed(found.column, rows[np.searchsorted(part, found.part)])
+            total[column] += sums * weight[column][:, None]
         return total
 
     # One pass of the range finder: the columns of (A'A) times a random matrix span the leading directions.
@@ -146,30 +190,54 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             if (c := terms[w]) >= 0:
                 wanted[i] += basis[c]
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
-    shared = spark.sparkContext.broadcast((terms, basis, wanted, items))
+    # A word-for-word copy is found by the rarest word of its item, whatever the cosine: column, item, place in the item.
+    marks: dict[int, list[tuple[int, int]]] = {}
+    for i, (_, words) in enumerate(items):
+        places = [(weight[terms[w]], -k) for k, w in enumerate(words) if terms[w] >= 0]
+        if places:
+            k = -max(places)[1]
+            marks.setdefault(terms[words[k]], []).append((i, k))
+    shared = spark.sparkContext.broadcast((terms.columns, basis, wanted, items, marks))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, basis, wanted, items = shared.value
+        columns, basis, wanted, items, marks = shared.value
+        terms, marked = Terms(columns), np.isin(np.arange(len(basis)), list(marks))
+        bare = [[w.strip(EDGE) for w in words] for _, words in items]
         answers = [len(re.split(r"(?<=[.!?]) ", " ".join(w))[-1].split()) for _, w in items]
+
+        def leaks(group: list[list[str]]) -> dict[tuple[int, int], tuple[float, float]]:
+            """(text, item): share of the item found and cosine, for all leaks in a group of texts."""
+            found = Passages(group, terms)
+            part, rows = found.vectors(basis)
+            cosine = rows @ wanted.T / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+            best: dict[tuple[int, int], tuple[float, float]] = {}
+            hits = marked[found.code]
+            for text, at, code in zip(*(x[hits].tolist() for x in (found.text, found.at, found.code))):
+                for i, k in marks[code]:
+                    if at >= k and [w.strip(EDGE) for w in group[text][at - k:at - k + len(bare[i])]] == bare[i]:
+                        p = np.searchsorted(part, found.first[text] + at // HALF)
+                        best[text, i] = max(best.get((text, i), (0.0, 0.0)), (1.0, float(cosine[p, i])))
+            for p, i in zip(*(x.tolist() for x in np.nonzero(cosine >= CLOSE))):
+                text = int(np.searchsorted(found.first, part[p], side="right")) - 1
+                if best.get((text, i), (0.0, 0.0))[0] == 1:
+                    continue
+                item, start = items[i][1], int(part[p] - found.first[text]) * HALF
+                near = group[text][max(0, start - len(item)):start + PASSAGE + len(item)]
+                if len({*item} & {*near}) < COVERED * len({*item}):
+                    continue
+                used = common_subsequence(item, near)
+                if used.mean() >= COVERED and used[-answers[i]:].mean() >= COVERED:
+                    best[text, i] = max(best.get((text, i), (0.0, 0.0)), (float(used.mean()), float(cosine[p, i])))
+            return best
+
         for batch in batches:
-            leaks = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                words = words_of(text)
-                part, rows = vectors(*passages(words, terms), basis)
-                cosine = rows @ wanted.T / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-                best: dict[int, tuple[float, float]] = {}
-                for p, i in zip(*np.nonzero(cosine >= CLOSE)):
-                    item, start = items[i][1], int(part[p]) * (PASSAGE // 2)
-                    near = words[max(0, start - len(item)):start + PASSAGE + len(item)]
-                    if len({*item} & {*near}) < COVERED * len({*item}):
-                        continue
-                    used = common_subsequence(item, near)
-                    if used.mean() >= COVERED and used[-answers[i]:].mean() >= COVERED:
-                        best[i] = max(best.get(i, (0.0, 0.0)), (float(used.mean()), float(cosine[p, i])))
-                leaks += [(doc_id, items[i][0], c, share) for i, (share, c) in best.items()]
-            columns = list(zip(*leaks)) or [(), (), (), ()]
+            ids, first, rows = batch["doc_id"].to_pylist(), 0, []
+            for group in _groups(batch["text"].to_pylist()):
+                rows += [(ids[first + text], items[i][0], c, share) for (text, i), (share, c) in leaks(group).items()]
+                first += len(group)
+            lists = list(zip(*rows)) or [(), (), (), ()]
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(lists, kinds)],
                                              ["doc_id", "item_id", "cosine", "covered"])
 
     return docs.select("doc_id", "text").mapInArrow(search, found)
