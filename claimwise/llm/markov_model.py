@@ -245,6 +245,20 @@ def log_likelihoods(model: tuple, codes: list[np.ndarray]) -> np.ndarray:
     return result
 
 
+def _most_frequent(counts: DataFrame, most: int) -> list:
+    """The most frequent tokens with their counts: `most` of them at most, and as many as one limit gives.
+
+    The limit comes from a histogram of the counts, so no task sends more than what is used."""
+    size = F.floor(16 * F.log2("n"))
+    limit, total = None, 0
+    for row in counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("tokens")).orderBy(F.desc("size")).collect():
+        total += row["tokens"]
+        if total > most:
+            break
+        limit = row["size"]
+    return [] if limit is None else counts.filter(size >= limit).select("token", "n").collect()
+
+
 def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score (log10) of every text.
 
@@ -256,7 +270,7 @@ def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
     docs = docs.select("doc_id", "text", F.col(training).alias("training"))
     counts = stored(count_tokens(docs.filter("training")), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(KNOWN_WORDS).collect()
+    top = sorted(_most_frequent(counts, KNOWN_WORDS), key=lambda row: (-row[1], row[0]))
     known = {w.encode(): n for w, n in top}
     frequent = [END] + [w for w, _ in top[:OWN_CLASS] if w != END]
     weights = _class_weights(counts, frequent)
