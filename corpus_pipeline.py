@@ -28,11 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; documents left empty by that go."""
-    changed = (repeats.remove_repeated_passages(docs).filter(F.size("removed") > 0)
-               .select("doc_id", F.col("kept").cast("string").alias("_kept")))
-    text = F.coalesce("_kept", "text")
-    return (docs.join(changed, "doc_id", "left").filter(F.col("_kept").isNull() | (F.col("_kept") != ""))
-            .withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns))
+    return repeats.cut_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
