@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from claimwise.plans import claim_queries, policy_queries
+from claimwise.plans import claim_queries, claim_sql, policy_queries
 from claimwise.sources.tables import TableFolder
+from tests.compare import duck
 from tests.conftest import data_dir
 
 
@@ -75,3 +76,11 @@ def test_response_propensity_auc(spark, folder):
     wins = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p))
                for p in pos)
     assert wins / (len(pos) * len(neg)) >= 0.79
+
+
+def test_active_claimants_are_close_to_the_exact_count(spark, tables_dir):
+    folder = os.path.join(tables_dir, "sf0.001")
+    exact = {(day, n): count for day, n, count in duck(folder).execute(claim_sql.ACTIVE_CLAIMANTS_EXACT_SQL).fetchall()}
+    rows = claim_queries.active_claimants(spark, folder).collect()
+    assert len(rows) == len(exact)
+    assert all(abs(r["distinct_customers"] / exact[r["claim_date"], r["window_days"]] - 1) <= 0.05 for r in rows)
