@@ -202,6 +202,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns, basis, wanted, items, marks = shared.value
         terms, marked = Terms(columns), np.isin(np.arange(len(basis)), list(marks))
+        distinct = [frozenset(words) for _, words in items]
         bare = [[w.strip(EDGE) for w in words] for _, words in items]
         answers = [len(re.split(r"(?<=[.!?]) ", " ".join(w))[-1].split()) for _, w in items]
 
@@ -217,13 +218,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     if at >= k and [w.strip(EDGE) for w in group[text][at - k:at - k + len(bare[i])]] == bare[i]:
                         p = np.searchsorted(part, found.first[text] + at // HALF)
                         best[text, i] = max(best.get((text, i), (0.0, 0.0)), (1.0, float(cosine[p, i])))
-            for p, i in zip(*(x.tolist() for x in np.nonzero(cosine >= CLOSE))):
-                text = int(np.searchsorted(found.first, part[p], side="right")) - 1
-                if best.get((text, i), (0.0, 0.0))[0] == 1:
-                    continue
-                item, start = items[i][1], int(part[p] - found.first[text]) * HALF
+            close, item_of = np.nonzero(cosine >= CLOSE)
+            text_of = np.searchsorted(found.first, part[close], side="right") - 1
+            start_of = (part[close] - found.first[text_of]) * HALF
+            for p, i, text, start in zip(*(x.tolist() for x in (close, item_of, text_of, start_of))):
+                item = items[i][1]
                 near = group[text][max(0, start - len(item)):start + PASSAGE + len(item)]
-                if len({*item} & {*near}) < COVERED * len({*item}):
+                if len(distinct[i].intersection(near)) < COVERED * len(distinct[i]) or best.get((text, i), (0.0,))[0] == 1:
                     continue
                 used = common_subsequence(item, near)
                 if used.mean() >= COVERED and used[-answers[i]:].mean() >= COVERED:
