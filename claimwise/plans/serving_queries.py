@@ -1,4 +1,4 @@
-"""Named queries that load results into the serving tables, and the full refresh.
+"""Named queries that load results into the serving tables or correct them, and the full refresh.
 
 The stored rows of each serving table are the given `*_served` tables;
 inserts go to a fresh folder per run, so the given tables are never modified.
@@ -7,8 +7,10 @@ inserts go to a fresh folder per run, so the given tables are never modified.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimwise.operators.serving import LoadReport, ServingTable, load_in_order
 from claimwise.plans import jobs
@@ -108,6 +110,25 @@ def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _reports_frame(spark, load_results(spark, tables, results, work))
 
 
+def sync_results(spark: SparkSession, serving: dict[str, ServingTable], results: dict[str, str]) -> DataFrame:
+    """Bring premium, then claims, then risk up to date with their result folders; one row per changed key.
+
+    Each table changes as a whole; a failure leaves it and those after it as they were."""
+    changes = []
+    for name, schema in (("premium", PREMIUM_SCHEMA), ("claims", CLAIMS_SCHEMA), ("risk", RISK_SCHEMA)):
+        changed = serving[name].sync(spark, result_text(spark, results[name], schema))
+        changes.append(changed.select(F.lit(name).alias("target_table"), F.col(serving[name].key).alias("id"), "change"))
+    return reduce(DataFrame.unionByName, changes)
+
+
+def sync_serving_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute the three results and correct the serving tables by them, keeping the rows replaced."""
+    tables = TableFolder(spark, folder)
+    work = run_folder(spark, "sync")
+    compute_results(spark, tables, work)
+    return sync_results(spark, serving_tables(tables, work), {t: f"{work}/{t}" for t in ("premium", "claims", "risk")})
+
+
 def load_premium_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Price policies landed from the topic and add the new ones to the premium table."""
     tables = TableFolder(spark, folder)

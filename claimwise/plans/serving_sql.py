@@ -45,7 +45,22 @@ UNION ALL SELECT 'claims_landed', (SELECT count(*) FROM claim_messages)
 UNION ALL SELECT target_table || '_offered', offered FROM loads
 UNION ALL SELECT target_table || '_inserted', inserted FROM loads"""
 
+SYNC_SERVING_TABLES_SQL = "WITH " + RATED + "," + CLAIM_CLEAN + """
+SELECT 'premium' AS target_table, r.id, CASE WHEN s.id IS NULL THEN 'added' ELSE 'corrected' END AS change
+FROM rated r LEFT JOIN premium_served s USING (id)
+WHERE s.id IS NULL OR r.Base_Premium IS DISTINCT FROM s.Base_Premium
+   OR r.Final_Premium IS DISTINCT FROM s.Final_Premium OR r.Premium_Status IS DISTINCT FROM s.Premium_Status
+UNION ALL
+SELECT 'claims', t.customer_id, CASE WHEN s.customer_id IS NULL THEN 'added' ELSE 'corrected' END
+FROM claim_totals t LEFT JOIN claim_totals_served s USING (customer_id)
+WHERE s.customer_id IS NULL OR t.Total_Claim_Amount IS DISTINCT FROM s.Total_Claim_Amount
+UNION ALL
+SELECT 'risk', r.id, CASE WHEN s.id IS NULL THEN 'added' ELSE 'corrected' END
+FROM rated r LEFT JOIN risk_served s USING (id)
+WHERE s.id IS NULL OR r.Risk_Score IS DISTINCT FROM s.Risk_Score OR r.Risk_Level IS DISTINCT FROM s.Risk_Level"""
+
 SQL = {
+    "sync_serving_tables": SYNC_SERVING_TABLES_SQL,
     "load_premium": LOAD_PREMIUM_SQL,
     "load_risk": LOAD_RISK_SQL,
     "load_claims": LOAD_CLAIMS_SQL,
