@@ -39,32 +39,48 @@ def encode_row(df: DataFrame, columns: list[str]) -> Column:
     return F.to_json(F.struct(*fields))
 
 
-def decode_messages(messages: DataFrame, columns: list[str], strict: bool, keep: tuple = ()) -> DataFrame:
-    """Columns `keep` plus each named key's text; a missing key or JSON null gives ''.
+def _parsed(messages: DataFrame, columns: list[str], keep: tuple) -> tuple[DataFrame, list[Column], Column, Column]:
+    """The messages with each value parsed once; the text of the named keys, whether the value is one JSON object
+    with nothing after it, and its keys outside `columns`, to be selected from them.
 
-    A value that is not one JSON object, with nothing after it, fails the job. When `strict`, so does an
-    object holding a key outside `columns`; otherwise extra keys are ignored.
-    `json_tuple` parses each value once for all keys, keeping strings with their
-    escapes decoded and other JSON values as their JSON text. Being a
-    generator, it also stops later filters on the fields from being pushed
+    `json_tuple` reads all keys at once, keeping strings with their escapes decoded and other JSON values as their
+    JSON text. Being a generator, it also stops later filters on the fields from being pushed
     beneath it and re-parsing the value per reference.
     """
-    keep = list(keep)
     raw = [f"_raw_{i}" for i in range(len(columns))]
     # Keys are listed below the generator too, so filters see them as a column.
     with_keys = messages.select(*keep, "value", F.json_object_keys("value").alias("_keys"))
-    checked = with_keys.select(*keep, "value", "_keys",
-                               F.json_tuple(_numbers_marked(F.col("value")), *columns).alias(*raw))
-    guard = F.when(F.col("_keys").isNull() | ~F.coalesce(_single_object(F.col("value")), F.lit(False)),
-                   F.raise_error(F.concat(F.lit("message is not a JSON object: "), F.col("value"))))
+    parsed = with_keys.select(*keep, "value", "_keys", F.json_tuple(_numbers_marked(F.col("value")), *columns).alias(*raw))
+    texts = [F.coalesce(_numbers_restored(F.col(r)), F.lit("")) for r in raw]
+    is_object = F.col("_keys").isNotNull() & F.coalesce(_single_object(F.col("value")), F.lit(False))
+    return parsed, texts, is_object, F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in columns]))
+
+
+def decode_messages(messages: DataFrame, columns: list[str], strict: bool, keep: tuple = ()) -> DataFrame:
+    """Columns `keep` plus each named key's text; a missing key or JSON null gives ''.
+
+    A value that is not one JSON object, with nothing after it, fails the job. When `strict`, so does an
+    object holding a key outside `columns`; otherwise extra keys are ignored.
+    """
+    parsed, texts, is_object, unknown = _parsed(messages, columns, keep)
+    guard = F.when(~is_object, F.raise_error(F.concat(F.lit("message is not a JSON object: "), F.col("value"))))
     if strict:
-        unknown = F.array_except(F.col("_keys"), F.array(*[F.lit(c) for c in columns]))
         guard = guard.when(
             F.size(unknown) > 0,
             F.raise_error(F.concat(F.lit("message has unknown keys "), F.array_join(unknown, ","))),
         )
     # The guard is null for an acceptable value; folding it into the first
     # column keeps the check in the same projection as the fields.
-    first = F.coalesce(guard, F.coalesce(_numbers_restored(F.col(raw[0])), F.lit("")))
-    rest = [F.coalesce(_numbers_restored(F.col(r)), F.lit("")).alias(c) for r, c in zip(raw[1:], columns[1:])]
-    return checked.select(*keep, first.alias(columns[0]), *rest)
+    texts[0] = F.coalesce(guard, texts[0])
+    return parsed.select(*keep, *[text.alias(c) for text, c in zip(texts, columns)])
+
+
+def try_decode_messages(messages: DataFrame, columns: list[str], strict: bool, keep: tuple = ()) -> DataFrame:
+    """As `decode_messages`, but no value fails the job: `reason` says what is wrong with it.
+
+    It is 'not_an_object', 'unknown_key' (only when `strict`) or null. `value` is kept too."""
+    parsed, texts, is_object, unknown = _parsed(messages, columns, keep)
+    reason = F.when(~is_object, "not_an_object")
+    if strict:
+        reason = reason.when(F.size(unknown) > 0, "unknown_key")
+    return parsed.select(*keep, "value", reason.alias("reason"), *[text.alias(c) for text, c in zip(texts, columns)])

@@ -7,11 +7,13 @@ whatever the session's ANSI setting: `try_cast` finds the bad text and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimwise.schemas import MONEY, POLICY_TYPES
+from claimwise.schemas import CLAIM_TYPES, MONEY, POLICY_TYPES
 
 
 def empty_to_null(c: Column) -> Column:
@@ -34,6 +36,7 @@ def money(c: Column, name: str = "amount") -> Column:
 
 # Typed policy columns as loaded; Annual_Premium is money.
 POLICY_LOAD_TYPES = dict(POLICY_TYPES, Annual_Premium=MONEY)
+CLAIM_LOAD_TYPES = dict(CLAIM_TYPES, claim_amount=MONEY)
 
 
 def _typed(types: dict[str, T.DataType]) -> list[Column]:
@@ -55,11 +58,20 @@ def _typed(types: dict[str, T.DataType]) -> list[Column]:
 
 def typed_claim_columns(amount: T.DataType = MONEY) -> list[Column]:
     """Claim text columns converted to their types (empty text is null)."""
-    text = T.StringType()
-    return _typed({"claim_id": text, "customer_id": T.LongType(), "claim_amount": amount, "claim_date": text,
-                   "claim_status": text, "branch": text})
+    return _typed(dict(CLAIM_LOAD_TYPES, claim_amount=amount))
 
 
 def typed_policy_columns(text_columns: list[str], types: dict = POLICY_LOAD_TYPES) -> list[Column]:
     """Policy text columns converted to `types` (load types by default; empty text is null)."""
     return _typed({name: types[name] for name in text_columns})
+
+
+def try_typed_columns(types: dict[str, T.DataType]) -> list[Column]:
+    """Text columns converted to `types`; empty text, and text that does not convert, is null."""
+    return [empty_to_null(F.col(name)).try_cast(dtype).alias(name) for name, dtype in types.items()]
+
+
+def any_unconvertible(types: dict[str, T.DataType]) -> Column:
+    """True when the text of any column is not empty and does not convert to its type."""
+    return reduce(lambda a, b: a | b, [(F.col(name) != "") & F.col(name).try_cast(dtype).isNull()
+                                       for name, dtype in types.items() if not isinstance(dtype, T.StringType)])

@@ -11,7 +11,7 @@ from claimwise.operators import reserving
 from claimwise.plans.inputs import inputs_for
 from claimwise.plans.topic_queries import claims_topic, policy_topic
 from claimwise.settings import run_folder
-from claimwise.streaming import live
+from claimwise.streaming import live, screening
 from claimwise.streaming.reviews import PolicyChangeReview
 
 
@@ -102,3 +102,14 @@ def claims_after_policy_change(spark: SparkSession, folder: str) -> DataFrame:
     review.read_policies(policy_topic(folder).read_stream(spark))
     review.read_claims(claims_topic(folder).read_stream(spark))
     return review.rows()
+
+
+def screen_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both topics as typed rows; return the messages that can't be used, each with its reason."""
+    work = run_folder(spark, "screening")
+    quarantined = []
+    for name, topic, rules in (("policies", policy_topic(folder), screening.POLICY_RULES),
+                               ("claims", claims_topic(folder), screening.CLAIM_RULES)):
+        screening.screen_topic(spark, topic, rules, f"{work}/{name}", f"{work}/quarantine-{name}", f"{work}/progress-{name}")
+        quarantined.append(screening.read_quarantine(spark, f"{work}/quarantine-{name}"))
+    return quarantined[0].unionByName(quarantined[1]).select("topic", "partition", "offset", "reason", "value")

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the streaming queries' final results."""
 
 from claimwise.plans.claim_sql import calendar_date
-from claimwise.plans.topic_sql import TOPIC_CLAIM_TOTALS, TYPED_POLICIES
+from claimwise.plans.topic_sql import CLAIM_FIELDS, LANDED_CLAIMS, LANDED_POLICIES, TOPIC_CLAIM_TOTALS, TYPED_POLICIES
 
 _ISO = """CASE WHEN regexp_full_match(json_extract_string(value, '$.claim_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN CAST(try_strptime(json_extract_string(value, '$.claim_date'), '%Y-%m-%d') AS DATE) END"""
@@ -145,7 +145,37 @@ SELECT c.claim_id, c.customer_id, c.timestamp AS claim_timestamp, v.partition AS
 FROM first_claims c JOIN versions v ON v.id = c.customer_id
 WHERE c.timestamp BETWEEN v.timestamp AND v.timestamp + INTERVAL 720 HOURS"""
 
+_OBJECT = "json_valid(value) AND json_type(value) = 'OBJECT'"
+
+
+def _unconvertible(fields: dict[str, str]) -> str:
+    return " OR ".join(f"({f} <> '' AND TRY_CAST({f} AS {t}) IS NULL)" for f, t in fields.items())
+
+
+SCREEN_TOPICS_SQL = f"""
+WITH {LANDED_POLICIES.replace("SELECT ", 'SELECT topic, partition, "offset", value, ', 1).replace("policy_messages", f"policy_messages WHERE {_OBJECT}")},
+{LANDED_CLAIMS.replace("SELECT ", 'SELECT topic, partition, "offset", value, ', 1).replace("claim_messages", f"claim_messages WHERE {_OBJECT}")},
+screened AS (
+  SELECT topic, partition, "offset", 'not_an_object' AS reason, value
+  FROM (FROM policy_messages UNION ALL FROM claim_messages) WHERE NOT ({_OBJECT})
+  UNION ALL
+  SELECT topic, partition, "offset",
+         CASE WHEN '' IN (id, Age, Previously_Insured, Vehicle_Age, Vehicle_Damage, Annual_Premium) THEN 'incomplete'
+              WHEN {_unconvertible({"id": "BIGINT", "Age": "INTEGER", "Driving_License": "INTEGER", "Region_Code": "DOUBLE",
+                                    "Previously_Insured": "INTEGER", "Annual_Premium": "DECIMAL(12,2)",
+                                    "Policy_Sales_Channel": "DOUBLE", "Vintage": "INTEGER", "Response": "INTEGER"})}
+              THEN 'bad_number' END, value
+  FROM landed_policies
+  UNION ALL
+  SELECT topic, partition, "offset",
+         CASE WHEN len(list_filter(json_keys(value), lambda k: k NOT IN {tuple(CLAIM_FIELDS)})) > 0 THEN 'unknown_key'
+              WHEN '' IN {"(" + ", ".join(CLAIM_FIELDS) + ")"} THEN 'incomplete'
+              WHEN {_unconvertible({"customer_id": "BIGINT", "claim_amount": "DECIMAL(12,2)"})} THEN 'bad_number' END, value
+  FROM landed_claims)
+SELECT * FROM screened WHERE reason IS NOT NULL"""
+
 SQL = {
+    "screen_topics": SCREEN_TOPICS_SQL,
     "claims_after_policy_change": CLAIMS_AFTER_POLICY_CHANGE_SQL,
     "claim_reporting_delays": CLAIM_REPORTING_DELAYS_SQL,
     "claim_reserves": CLAIM_RESERVES_SQL,
