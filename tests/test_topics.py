@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.messages import decode_messages
 from claimwise.plans import topic_queries
-from claimwise.schemas import CLAIM_COLUMNS, CLAIMS_TOPIC, POLICY_COLUMNS, POLICY_TYPES
+from claimwise.schemas import CLAIM_COLUMNS, CLAIMS_TOPIC, MESSAGE_SCHEMA, POLICY_COLUMNS, POLICY_TYPES
 from claimwise.sources.tables import TableFolder
 from claimwise.sources.topics import FolderTopic
 from claimwise.streaming import drain, live, stream_queries
@@ -188,3 +188,44 @@ def test_only_late_messages_miss_their_window(spark, scratch):
         arrive(days)
         windows = live.watermarked_windows(spark, topic.read_stream(spark), f"{scratch}/work")
     assert {r["window_start"].day: r["message_count"] for r in windows.collect()} == {1: 1, 2: 1, 9: 1, 20: 1}
+
+
+def _claims_in_lanes(spark, folder, values):
+    """A topic in four lanes of segments of ten messages."""
+    topic = FolderTopic(folder, CLAIMS_TOPIC, segment_messages=10, lanes=4)
+    rows = [(CLAIMS_TOPIC, 0, n, datetime.datetime(2024, 1, 1), value) for n, value in enumerate(values)]
+    topic.mirror(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    return topic
+
+
+@pytest.mark.parametrize("messages", [0, 3, 400])
+def test_lanes_land_every_message_once_in_bounded_batches(spark, scratch, messages):
+    """The claims are made up for the test."""
+    topic = _claims_in_lanes(spark, f"{scratch}/log", [json.dumps({"claim_id": f"C{n}"}) for n in range(messages)])
+    paths = f"{scratch}/raw", f"{scratch}/progress"
+    drain.interrupted_drain(spark, topic, CLAIM_COLUMNS, True, *paths, 10)
+    drain.drain_claims(spark, topic, *paths, 10)
+    landed = drain.read_landed(spark, paths[0], CLAIM_COLUMNS, topic.lanes)
+    assert sorted(r.claim_id for r in landed.collect()) == sorted(f"C{n}" for n in range(messages))
+    assert drain.drain_claims(spark, topic, *paths, 10).messages == 0
+
+    whole = drain.drain_claims(spark, topic, f"{scratch}/again", f"{scratch}/progress-again", 10)
+    assert whole.messages == messages == topic.read(spark).count()
+    assert max(whole.batches, default=0) <= 10
+
+
+def test_bad_message_in_one_lane_fails_the_drain(spark, scratch):
+    """The claims are made up for the test; the last one has an unknown key."""
+    topic = _claims_in_lanes(spark, f"{scratch}/log", ['{"claim_id":"C"}'] * 99 + ['{"other":"C"}'])
+    with pytest.raises(Exception, match="unknown keys"):
+        drain.drain_claims(spark, topic, f"{scratch}/raw", f"{scratch}/progress", 10)
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize("query", ["drain_resume"])
+def test_bounded_drains_work_through_several_batches_at_the_same_time(spark, monkeypatch, query):
+    together = []
+    run = drain.run_all_available
+    monkeypatch.setattr(drain, "run_all_available", lambda session, starts: together.append(len(starts)) or run(session, starts))
+    getattr(topic_queries, query)(spark, small())
+    assert together == [topic_queries.DRAIN_LANES]
