@@ -222,7 +222,7 @@ def test_bad_message_in_one_lane_fails_the_drain(spark, scratch):
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize("query", ["drain_resume"])
+@pytest.mark.parametrize("query", ["drain_resume", "stream_bounded_batches"])
 def test_bounded_drains_work_through_several_batches_at_the_same_time(spark, monkeypatch, query):
     together = []
     run = drain.run_all_available
